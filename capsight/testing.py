@@ -28,29 +28,31 @@ def duckdb_frame(sql: str, base_dir: str) -> pd.DataFrame:
 
 
 def _normalise_value(v):
-    if v is None:
+    import numpy as np
+
+    if v is None or v is pd.NaT:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
-        if math.isnan(v):
-            return None
-        return v
+        return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         if v.tzinfo is not None:
             v = v.tz_convert("UTC").tz_localize(None)
         return v.value // 1000
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
+    if isinstance(v, np.ndarray):
         return tuple(_normalise_value(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
         return tuple(_normalise_value(x) for x in v)
-    if v is pd.NaT:
-        return None
+    if isinstance(v, dict):
+        return tuple(_normalise_value(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_normalise_value(x) for x in v)
     try:
         if pd.isna(v):
             return None
     except (TypeError, ValueError):
         pass
-    if hasattr(v, "item"):
-        return v.item()
     return v
 
 
