@@ -65,9 +65,11 @@ def epoch_seconds(ts: Column) -> Column:
     return F.unix_micros(ts) / F.lit(1_000_000.0)
 
 
-def nullsafe_key_equal(left, right, keys: list[str]) -> Column:
+def join_nullsafe(left, right, keys: list[str], how: str = "inner"):
+    """Equi-join on ``keys`` where NULL matches NULL (label columns use NULL for 'absent')."""
+    r = right.select(*[right[c].alias(f"_r_{c}") if c in keys else right[c] for c in right.columns])
     cond = None
     for k in keys:
-        c = left[k].eqNullSafe(right[k])
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
         cond = c if cond is None else cond & c
-    return cond
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
