@@ -8,6 +8,7 @@ the tables registered as views; the tests compare both.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from capsight.operators import wrangle as wr
 from capsight.sources.tables import Tables
@@ -267,3 +268,55 @@ WITH g AS (SELECT DISTINCT * FROM experiment_grid)
 SELECT 'min' AS fn, 'memory' AS mode, run_id, file_name, iteration, cpu, memory, pods, rps
 FROM g WHERE memory = (SELECT min(memory) FROM g)
 """
+
+
+def training_dataset(derived: DataFrame, samples: DataFrame, grid: DataFrame, runs: DataFrame) -> DataFrame:
+    """One load-normalised row per (run, iteration, workload) of the run's own workload, joined with its grid row.
+
+    Derived-metric means (median latency winsorised per run), throttled cpu from
+    the resource gauges (mean over the workload's pods), the planned setting of the
+    iteration and the load-normalised ratios.
+    """
+    means = wr.mean_per_iteration_workload(derived, runs)
+    clipped = wr.winsorise(means, "median_latency", ["run_id"]).withColumnsRenamed(
+        {"cpu": "cpu_usage", "memory": "memory_usage", "rps": "average_rps"}
+    )
+    variation = wr.variation_for_runs(grid, runs)
+    res = wr.resource_settings_per_iteration(samples, runs)
+    throttled = res.groupBy("run_id", "iteration", wr.workload_from_pod(F.col("pod")).alias("workload")).agg(
+        F.avg("throttled").alias("cpu_throttled")
+    )
+    norm = wr.load_normalise(means, variation)
+    own = runs.select("run_id", wr.dash_token(F.col("deployment"), 1).alias("workload"))
+    j = (
+        clipped.join(own, ["run_id", "workload"], "inner")
+        .join(variation.drop("workload"), ["run_id", "iteration"], "inner")
+        .join(throttled, ["run_id", "iteration", "workload"], "left")
+        .join(norm, ["run_id", "iteration", "workload"], "left")
+    )
+    return j.select(
+        "run_id",
+        "iteration",
+        "workload",
+        F.col("cpu").alias("cpu_limit"),
+        F.col("memory").alias("memory_limit"),
+        F.col("pods").alias("number_of_pods"),
+        F.col("rps").alias("planned_rps"),
+        F.col("cpu_usage"),
+        F.col("memory_usage"),
+        F.col("average_rps"),
+        F.col("response_time").alias("average_response_time"),
+        F.col("median_latency_clipped").alias("median_latency"),
+        "latency95",
+        "cpu_throttled",
+        "rps_delta",
+        "ratio_response_time",
+        "ratio_cpu_usage",
+        "ratio_memory_usage",
+    )
+
+
+def build_training_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per run, one load-normalised row per iteration of the workload under test, joined with the experiment grid."""
+    t = Tables(spark, base_dir)
+    return training_dataset(t.derived_metrics, t.telemetry_samples, t.experiment_grid, t.test_runs)
