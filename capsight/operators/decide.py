@@ -51,8 +51,8 @@ def target_health(status: DataFrame, th: Thresholds = Thresholds()) -> DataFrame
     )
 
 
-def hpa_replicas(status: DataFrame, th: Thresholds = Thresholds()) -> DataFrame:
-    """Replicas needed so that cpu, memory and response time reach their targets, capped at max_pods."""
+def replicas_needed(th: Thresholds = Thresholds()) -> Column:
+    """Replicas so that cpu, memory and response time reach their targets, capped at max_pods; NULL on missing input."""
     p = F.col("pods")
     parts = [
         F.ceil(p * F.col("cpu_pct") / th.avg_usage),
@@ -62,15 +62,25 @@ def hpa_replicas(status: DataFrame, th: Thresholds = Thresholds()) -> DataFrame:
     all_present = p.isNotNull() & F.col("cpu_pct").isNotNull() & F.col("memory_pct").isNotNull() & F.col(
         "response_ms"
     ).isNotNull()
-    replicas = F.when(all_present, F.least(F.lit(th.max_pods), F.greatest(*parts))).cast("int")
-    return status.select("status_id", replicas.alias("replicas"), (replicas != p).alias("changed"))
+    return F.when(all_present, F.least(F.lit(th.max_pods), F.greatest(*parts))).cast("int")
 
 
-def non_scalable_override(replicas: DataFrame, status: DataFrame) -> DataFrame:
-    """Force one replica for services whose name marks a database or broker (case-sensitive)."""
+def non_scalable(service: Column) -> Column:
     marked = F.lit(False)
     for m in NON_SCALABLE_MARKERS:
-        marked = marked | F.col("service").contains(m)
+        marked = marked | service.contains(m)
+    return marked
+
+
+def hpa_replicas(status: DataFrame, th: Thresholds = Thresholds()) -> DataFrame:
+    """Replicas needed so that cpu, memory and response time reach their targets, capped at max_pods."""
+    replicas = replicas_needed(th)
+    return status.select("status_id", replicas.alias("replicas"), (replicas != F.col("pods")).alias("changed"))
+
+
+def non_scalable_override(replicas: DataFrame, status: DataFrame) -> DataFrame:
+    """Force one replica for services whose name marks a database or broker (case-sensitive)."""
+    marked = non_scalable(F.col("service"))
     j = replicas.join(status.select("status_id", "service"), "status_id", "inner")
     return j.select("status_id", "service", F.when(marked, F.lit(1)).otherwise(F.col("replicas")).alias("replicas"))
 
