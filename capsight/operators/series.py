@@ -203,28 +203,45 @@ def sum_of_latest(
 # --- histogram quantiles --------------------------------------------------------------------
 
 
-def bucket_quantile(buckets: Column, phi: float) -> Column:
-    """Quantile from cumulative bucket counts ``array<struct<bound double, c double>>`` (+Inf as infinity).
+def with_bucket_quantiles(df: DataFrame, buckets: str, phis: dict[str, float]) -> DataFrame:
+    """Add one quantile column per ``{name: phi}`` from cumulative bucket counts in column ``buckets``
+    (``array<struct<bound double, c double>>``, +Inf as infinity).
 
-    rank = phi * total; the first bucket with c >= rank is interpolated linearly
-    between its lower bound (previous bound, 0 for the first) and its upper bound;
-    a +Inf bucket gives the largest finite bound. No +Inf bucket or total 0 gives NULL.
+    rank = phi * total (the +Inf bucket's count); the first bucket with c >= rank is
+    interpolated linearly between its lower bound (the previous bound, 0 for the
+    first) and its upper bound; a +Inf bucket gives the largest finite bound. No +Inf
+    bucket, total 0 or no bucket reaching the rank gives NULL.
+
+    The steps are separate projections (sort once, locate the bucket once per phi),
+    so no array expression is evaluated more than once per row.
     """
-    srt = F.array_sort(buckets)
-    inf = F.filter(srt, lambda x: x["bound"] == float("inf"))
-    total = F.when(F.size(inf) > 0, inf[0]["c"])
-    rank = total * phi
-    indexed = F.transform(srt, lambda x, i: F.struct(i.alias("i"), x["bound"].alias("bound"), x["c"].alias("c")))
-    hit = F.filter(indexed, lambda x: x["c"] >= rank)
-    first = F.element_at(hit, 1)
-    prev = F.when(first["i"] > 0, F.element_at(srt, first["i"]))
-    lo = F.coalesce(prev["bound"], F.lit(0.0))
-    cb = F.coalesce(prev["c"], F.lit(0.0))
-    finite = F.filter(srt, lambda x: x["bound"] != float("inf"))
-    largest_finite = F.array_max(F.transform(finite, lambda x: x["bound"]))
-    interp = lo + (first["bound"] - lo) * F.try_divide(rank - cb, first["c"] - cb)
-    q = F.when(first["bound"] == float("inf"), largest_finite).otherwise(interp)
-    return F.when(total.isNotNull() & (total > 0) & (F.size(hit) > 0), q)
+    srt = df.withColumn("_srt", F.array_sort(F.col(buckets)))
+    srt = srt.withColumns(
+        {
+            "_total": F.try_element_at(F.filter("_srt", lambda x: x["bound"] == float("inf")), F.lit(1))["c"],
+            "_max_finite": F.array_max(F.transform(F.filter("_srt", lambda x: x["bound"] != float("inf")), lambda x: x["bound"])),
+        }
+    )
+    helpers = ["_srt", "_total", "_max_finite"]
+    for name, phi in phis.items():
+        rank = F.col("_total") * F.lit(phi)
+        pos = F.array_position(F.transform("_srt", lambda x: x["c"] >= rank), True)
+        srt = srt.withColumn(f"_{name}_pos", pos)
+        p = F.col(f"_{name}_pos")
+        srt = srt.withColumns(
+            {
+                f"_{name}_hit": F.when(p > 0, F.try_element_at("_srt", p.cast("int"))),
+                f"_{name}_prev": F.when(p > 1, F.try_element_at("_srt", (p - 1).cast("int"))),
+            }
+        )
+        hit, prev = F.col(f"_{name}_hit"), F.col(f"_{name}_prev")
+        lo = F.coalesce(prev["bound"], F.lit(0.0))
+        cb = F.coalesce(prev["c"], F.lit(0.0))
+        interp = lo + (hit["bound"] - lo) * F.try_divide(rank - cb, hit["c"] - cb)
+        q = F.when(hit["bound"] == float("inf"), F.col("_max_finite")).otherwise(interp)
+        srt = srt.withColumn(name, F.when(F.col("_total").isNotNull() & (F.col("_total") > 0) & hit.isNotNull(), q))
+        helpers += [f"_{name}_pos", f"_{name}_hit", f"_{name}_prev"]
+    return srt.drop(*helpers)
 
 
 def le_bound(le: Column) -> Column:

@@ -61,6 +61,22 @@ def test_bucket_quantile_interpolates(spark):
     df = spark.createDataFrame(
         [([(1.0, 10.0), (5.0, 30.0), (float("inf"), 40.0)],)], "b array<struct<bound double, c double>>"
     )
-    r = df.select(ts_ops.bucket_quantile(F.col("b"), 0.5).alias("m"), ts_ops.bucket_quantile(F.col("b"), 0.95).alias("p")).first()
+    r = ts_ops.with_bucket_quantiles(df, "b", {"m": 0.5, "p": 0.95}).first()
     # rank 20 falls in (1, 5] holding counts 10..30: 1 + 4 * (20 - 10) / 20 = 3; rank 38 is in the +Inf bucket.
     assert r.m == pytest.approx(3.0) and r.p == pytest.approx(5.0)
+
+
+def test_bucket_quantile_edges(spark):
+    df = spark.createDataFrame(
+        [
+            (1, [(float("inf"), 0.0), (1.0, 0.0)]),
+            (2, [(1.0, 4.0), (2.0, 8.0)]),
+            (3, [(2.0, 8.0), (1.0, 4.0), (float("inf"), 8.0)]),
+            (4, None),
+        ],
+        "k int, b array<struct<bound double, c double>>",
+    )
+    r = {row.k: row.m for row in ts_ops.with_bucket_quantiles(df, "b", {"m": 0.5}).collect()}
+    # Total 0 and a missing +Inf bucket give no quantile; rank 4 is reached by the first bucket (0..1].
+    assert r[1] is None and r[2] is None and r[4] is None
+    assert r[3] == pytest.approx(1.0)
