@@ -22,6 +22,7 @@ CASES = [
     (tj.requests_per_second, tj.REQUESTS_PER_SECOND_SQL),
     (tj.average_response_time, tj.AVERAGE_RESPONSE_TIME_SQL),
     (tj.histogram_quantile, tj.HISTOGRAM_QUANTILE_SQL),
+    (tj.latency_quantiles, tj.LATENCY_QUANTILES_SQL),
 ]
 
 
