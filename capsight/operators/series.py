@@ -107,33 +107,43 @@ def step_grid_eval(samples: DataFrame, step_s: int = 10, lookback_s: int = 60) -
     """Latest raw value of each series at every step of its iteration's grid, within the lookback.
 
     Steps start at the first sample time of the (run, iteration), floored to whole
-    seconds, and repeat every ``step_s`` up to its last sample. Each sample can only
-    be the latest for the steps in [ts, ts + lookback), at most lookback/step of
-    them, so samples are expanded to those steps and reduced with one aggregate
-    (no join between steps and samples).
+    seconds, and repeat every ``step_s`` up to its last sample. A sample is the
+    latest for the steps from its own time until the next sample of the series, and
+    at most ``lookback`` after it; each sample emits exactly those steps, so the
+    result comes from one shuffle by series (no join between steps and samples and
+    no re-aggregation of candidate rows). A window partition is one series within
+    one iteration, bounded by the iteration's length.
     """
     pts = samples.where(F.col("value").isNotNull() & ~F.isnan("value"))
     keys = ["run_id", "iteration"]
+    series = [k for k in SERIES_KEY if k != "run_id"]
+    part = [*keys, *series]
     bounds = pts.groupBy(*keys).agg(
         (F.floor(F.unix_micros(F.min("ts")) / US) * US).alias("_t0"), F.unix_micros(F.max("ts")).alias("_t1")
     )
+    # One point per series and time (equal times keep the largest value), partitioned by series.
+    points = pts.repartition(*[F.col(c) for c in part]).groupBy(*part, "ts").agg(F.max("value").alias("value"))
     step_us, look_us = step_s * US, lookback_s * US
-    j = pts.join(bounds, keys, "inner").withColumn("_us", F.unix_micros("ts"))
-    k_min = F.ceil((F.col("_us") - F.col("_t0")) / F.lit(float(step_us)))
-    k_max = F.ceil((F.col("_us") + look_us - F.col("_t0")) / F.lit(float(step_us))) - 1
-    last_k = F.floor((F.col("_t1") - F.col("_t0")) / F.lit(float(step_us)))
-    steps = F.sequence(k_min, F.least(k_max, last_k))
-    j = j.where(k_min <= F.least(k_max, last_k)).withColumn("_k", F.explode(steps))
-    series = [k for k in SERIES_KEY if k != "run_id"]
-    g = j.groupBy("run_id", "iteration", *series, "_k", "_t0").agg(
-        F.max(F.struct("_us", "value")).alias("_latest")
+    j = points.join(bounds, keys, "inner").withColumn("_us", F.unix_micros("ts"))
+    j = j.withColumn("_next_us", F.lead("_us").over(Window.partitionBy(*part).orderBy("_us")))
+
+    def first_step(us: Column) -> Column:
+        return F.ceil((us - F.col("_t0")) / F.lit(float(step_us)))
+
+    k_min = first_step(F.col("_us"))
+    k_max = F.least(
+        F.ceil((F.col("_us") + look_us - F.col("_t0")) / F.lit(float(step_us))) - 1,
+        F.floor((F.col("_t1") - F.col("_t0")) / F.lit(float(step_us))),
+        first_step(F.col("_next_us")) - 1,  # NULL for the last sample; least() skips it
     )
-    return g.select(
+    j = j.withColumns({"_k_min": k_min, "_k_max": k_max}).where(F.col("_k_min") <= F.col("_k_max"))
+    j = j.withColumn("_k", F.explode(F.sequence("_k_min", "_k_max")))
+    return j.select(
         "run_id",
         "iteration",
         *series,
         F.timestamp_micros(F.col("_t0") + F.col("_k") * step_us).alias("step_ts"),
-        F.col("_latest.value").alias("value"),
+        "value",
     )
 
 
