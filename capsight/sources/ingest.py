@@ -29,11 +29,17 @@ from capsight.sources.schemas import DERIVED_METRIC_NAMES
 def write_split(
     clean: DataFrame, quarantine: DataFrame, out_dir: str, partition_by: str | None = "run_id"
 ) -> tuple[str, str]:
-    """Write the clean rows (partitioned) and the quarantined rows; refuse to overwrite."""
+    """Write the clean rows (partitioned) and the quarantined rows; refuse to overwrite.
+
+    The clean rows arrive hashed by whole row (the de-duplication shuffle), so every
+    task would hold every run and write one small file per run. A rebalance on the
+    partition column first gives each run few, evenly sized files: adaptive
+    execution splits a large run over several tasks and merges small ones.
+    """
     clean_path, quarantine_path = os.path.join(out_dir, "clean"), os.path.join(out_dir, "quarantine")
     writer = clean.write.mode("errorifexists")
     if partition_by:
-        writer = writer.partitionBy(partition_by)
+        writer = clean.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by)
     writer.parquet(clean_path)
     quarantine.write.mode("errorifexists").parquet(quarantine_path)
     return clean_path, quarantine_path
