@@ -21,7 +21,7 @@ from capsight.operators import models as md
 from capsight.operators import wrangle as wr
 from capsight.plans.datasets import training_dataset
 from capsight.plans.decisions import _requests, _status, clamped_polls
-from capsight.session import scratch_path
+from capsight.session import checkpoint_dir, scratch_path
 from capsight.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -42,6 +42,18 @@ def dataset_rows(spark: SparkSession, base_dir: str, seed: int = 1) -> DataFrame
     return rows.withColumn("split", md.split_column(KEYS, seed))
 
 
+def checkpointed_rows(spark: SparkSession, base_dir: str, seed: int = 1) -> DataFrame:
+    """Dataset rows written once to the session's checkpoint folder.
+
+    Fits that read the rows many times (per target, per epoch, per fold, for test
+    scores) start from this small written table instead of re-running the dataset
+    build over the raw tables for every action; a lost executor recomputes nothing
+    upstream of it.
+    """
+    checkpoint_dir(spark)
+    return dataset_rows(spark, base_dir, seed).checkpoint(eager=True)
+
+
 # --- split and scaling ---------------------------------------------------------------------
 
 
@@ -133,7 +145,7 @@ def kernel_regression_fit(
     The feature Gram is summed per partition and then across partitions; only the
     (dim + 1)^2 sums reach the driver.
     """
-    rows = dataset_rows(spark, base_dir)
+    rows = checkpointed_rows(spark, base_dir)
     scaler = _scaler(rows, md.FEATURES + Y_COLUMNS)
     xcols = [f"_x{i}" for i in range(len(md.FEATURES))]
     ycols = [f"_y{i}" for i in range(len(Y_COLUMNS))]
@@ -196,7 +208,7 @@ def neural_regression_fit(
     ``patience`` epochs (or at ``max_epochs``). The scaled training rows are cached
     because every epoch reads them.
     """
-    rows = dataset_rows(spark, base_dir)
+    rows = checkpointed_rows(spark, base_dir)
     scaler = _scaler(rows, md.FEATURES + Y_COLUMNS)
     xcols = [f"_x{i}" for i in range(len(md.FEATURES))]
     results = []
@@ -279,7 +291,7 @@ def grid_search_cv(spark: SparkSession, base_dir: str, folds: int = 5, grid: dic
     fold, all from the small fold statistics shipped with the task.
     """
     grid = grid or RIDGE_GRID
-    rows = dataset_rows(spark, base_dir)
+    rows = checkpointed_rows(spark, base_dir)
     train = rows.where(F.col("split") == "train").withColumn("fold", md.fold_column(KEYS, folds))
     cols = md.FEATURES + Y_COLUMNS
     scaler = _scaler(rows, cols)
@@ -381,7 +393,7 @@ def train_all_targets(spark: SparkSession, base_dir: str) -> DataFrame:
 def model_store(spark: SparkSession, base_dir: str) -> DataFrame:
     """Store least-squares and ridge models, then reload them; requests for missing models are logged and skipped."""
     store = scratch_path(spark, "models")
-    rows = dataset_rows(spark, base_dir)
+    rows = checkpointed_rows(spark, base_dir)
     for algorithm in ("least_squares", "bayesian_ridge"):
         save_models(spark, [m for m, _ in fit_linear(rows, algorithm)], store)
     loaded = load_models(spark, store, "least_squares") + load_models(spark, store, "bayesian_ridge")
