@@ -13,14 +13,20 @@ from capsight.sources import ingest as ig
 from capsight.sources.tables import Tables
 
 
-def _run(spark: SparkSession, split, out_dir: str, partition_by: str | None = "run_id") -> DataFrame:
+def _run(
+    spark: SparkSession, split, out_dir: str, partition_by: str | None = "run_id", cluster_by: list[str] | None = None
+) -> DataFrame:
     clean, bad = split
-    clean_path, _ = ig.write_split(clean, bad, out_dir, partition_by)
+    clean_path, _ = ig.write_split(clean, bad, out_dir, partition_by, cluster_by)
     return ig.read_back(spark, clean_path, clean)
 
 
 def ingest_telemetry_samples_to(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    return _run(spark, ig.clean_telemetry_samples(Tables(spark, base_dir).telemetry_samples), out_dir)
+    # Files sorted by metric and series: per-metric jobs over the clean table read only their row groups.
+    return _run(
+        spark, ig.clean_telemetry_samples(Tables(spark, base_dir).telemetry_samples), out_dir,
+        cluster_by=["metric_name", "pod", "ts"],
+    )
 
 
 def ingest_telemetry_samples(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -27,7 +27,11 @@ from capsight.sources.schemas import DERIVED_METRIC_NAMES
 
 
 def write_split(
-    clean: DataFrame, quarantine: DataFrame, out_dir: str, partition_by: str | None = "run_id"
+    clean: DataFrame,
+    quarantine: DataFrame,
+    out_dir: str,
+    partition_by: str | None = "run_id",
+    cluster_by: list[str] | None = None,
 ) -> tuple[str, str]:
     """Write the clean rows (partitioned) and the quarantined rows; refuse to overwrite.
 
@@ -35,11 +39,19 @@ def write_split(
     task would hold every run and write one small file per run. A rebalance on the
     partition column first gives each run few, evenly sized files: adaptive
     execution splits a large run over several tasks and merges small ones.
+    ``cluster_by`` sorts the rows of each file, so that Parquet row-group statistics
+    let later scans that filter on those columns (one metric, one series) skip the
+    row groups of every other value.
     """
     clean_path, quarantine_path = os.path.join(out_dir, "clean"), os.path.join(out_dir, "quarantine")
+    if partition_by:
+        clean = clean.hint("rebalance", partition_by)
+    if cluster_by:
+        # The partition column leads, so the writer's own required order is already met.
+        clean = clean.sortWithinPartitions(*([partition_by] if partition_by else []), *cluster_by)
     writer = clean.write.mode("errorifexists")
     if partition_by:
-        writer = clean.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by)
+        writer = writer.partitionBy(partition_by)
     writer.parquet(clean_path)
     quarantine.write.mode("errorifexists").parquet(quarantine_path)
     return clean_path, quarantine_path
