@@ -272,7 +272,7 @@ def neural_regression_fit(
 
 # --- cross-validated search ----------------------------------------------------------------
 
-# Reference grid of the ridge priors: lambda_1 and lambda_2 are 2^-2 .. 2^10 (13 values),
+# Search grid of the ridge priors: lambda_1 and lambda_2 are 2^-2 .. 2^10 (13 values),
 # alpha_1 and alpha_2 are 0.1 .. 1.0 in steps of 0.1 (10 values).
 RIDGE_GRID = {
     "lambda_1": [2.0 ** e for e in range(-2, 11)],

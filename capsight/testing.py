@@ -97,9 +97,9 @@ def assert_same_rows(df: DataFrame, sql: str, base_dir: str, rel: float = 1e-6,
     cols, left = spark_rows(df)
     ref = duckdb_frame(sql, base_dir)
     missing = [c for c in cols if c not in ref.columns]
-    assert not missing, f"reference lacks columns {missing}"
+    assert not missing, f"SQL result lacks columns {missing}"
     right = _rows(ref, cols)
-    assert len(left) == len(right), f"row count {len(left)} != reference {len(right)}"
+    assert len(left) == len(right), f"row count {len(left)} != SQL result {len(right)}"
     left.sort(key=_sort_key)
     right.sort(key=_sort_key)
     for i, (a, b) in enumerate(zip(left, right)):
