@@ -58,6 +58,29 @@ def with_buckets(df: DataFrame, width_s: float, bucket_s: int = BUCKET_SECONDS,
     )
 
 
+def bucketed_points(
+    samples: DataFrame,
+    where: Column | None,
+    width_s: float,
+    bucket_s: int = BUCKET_SECONDS,
+    keys: list[str] = SERIES_KEY,
+    partition_keys: list[str] | None = None,
+) -> DataFrame:
+    """One point per (series, ts) with its time bucket (and halo copy), from a single shuffle.
+
+    Rows are bucketed first and repartitioned by ``partition_keys`` (default: the
+    series) plus the bucket; de-duplication of equal times (largest value) and the
+    later per-bucket windows all run on that partitioning, so no second exchange is
+    needed.
+    """
+    s = samples.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    if where is not None:
+        s = s.where(where)
+    b = with_buckets(s.select(*keys, "ts", "value"), width_s, bucket_s)
+    b = b.repartition(*[F.col(k) for k in (partition_keys or keys)], F.col("_bucket"))
+    return b.groupBy(*keys, "_bucket", "ts", "_us", "_halo").agg(F.max("value").alias("value"))
+
+
 def trailing(keys: list[str], width_s: float, order: str = "_us", scale: int = 1) -> Window:
     """Window over (keys, bucket) with the frame (t - width, t] on a microsecond order key."""
     width_us = int(width_s * US) * scale
@@ -76,8 +99,7 @@ def counter_rates(
     cond = is_counter(F.col("metric_name"))
     if where is not None:
         cond = cond & where
-    pts = with_buckets(series_points(samples, cond), width_s, bucket_s)
-    pts = pts.repartition(*[F.col(k) for k in SERIES_KEY], F.col("_bucket"))
+    pts = bucketed_points(samples, cond, width_s, bucket_s)
     seq = Window.partitionBy(*SERIES_KEY, "_bucket").orderBy("_us")
     prev_v, prev_us = F.lag("value").over(seq), F.lag("_us").over(seq)
     pts = pts.withColumns({"_prev_v": prev_v, "_prev_us": prev_us})
@@ -97,7 +119,7 @@ def counter_rates(
 
 def max_over_time(samples: DataFrame, metric: str, width_s: float = 60.0, bucket_s: int = BUCKET_SECONDS) -> DataFrame:
     """Largest value per series in (t - width, t] at each distinct sample time of the series."""
-    pts = with_buckets(series_points(samples, F.col("metric_name") == metric), width_s, bucket_s)
+    pts = bucketed_points(samples, F.col("metric_name") == metric, width_s, bucket_s)
     w = trailing(SERIES_KEY, width_s)
     out = pts.select(*SERIES_KEY, "ts", "_halo", F.max("value").over(w).alias("max_value"))
     return out.where(~F.col("_halo")).drop("_halo")
@@ -184,11 +206,14 @@ def sum_of_latest(
     A sweep over change events: a sample adds its value when it arrives, and its
     value leaves when the member's next sample replaces it or when it falls out of
     the window. The running sum of events (per group and time bucket) at t is the
-    answer. ``points`` has group + member + ts + value, one row per (member, ts).
+    answer. ``points`` has group + member + ts + value (NULL values already removed);
+    equal times of a member keep the largest value. Bucketing, de-duplication and
+    both windows share one shuffle by (group, bucket).
     """
     width_us = int(width_s * US)
-    pts = with_buckets(points, width_s, bucket_s)
+    pts = with_buckets(points.select(*group, member, "ts", "value"), width_s, bucket_s)
     pts = pts.repartition(*[F.col(k) for k in group], F.col("_bucket"))
+    pts = pts.groupBy(*group, member, "_bucket", "ts", "_us", "_halo").agg(F.max("value").alias("value"))
     seq = Window.partitionBy(*group, member, "_bucket").orderBy("_us")
     pts = pts.withColumns(
         {
