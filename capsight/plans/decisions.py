@@ -142,7 +142,12 @@ def best_alternative(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def best_parameters_hpa(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best setting with its predictions per unhealthy poll (default weights)."""
-    rows = _scored_rows(spark, base_dir)
+    return best_parameters_hpa_from(_status(spark, base_dir), _requests(spark, base_dir))
+
+
+def best_parameters_hpa_from(status: DataFrame, requests_dim: DataFrame) -> DataFrame:
+    """Best setting with its predictions per unhealthy poll of ``status`` (default weights)."""
+    rows = dc.candidate_rows(predicted_polls(status, requests_dim), "scored")
     best = dc.pick_best(dc.topsis(rows, {"default": WEIGHT_PRESETS["default"]}), "closeness")
     fields = ["cpu", "memory", "pods", "pred_response_ms", "pred_cpu_pct", "pred_memory_pct"]
     return _with_candidate(best, rows, fields).select("status_id", *fields)
@@ -222,9 +227,13 @@ def best_parameters_window(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scaling_round(spark: SparkSession, base_dir: str) -> DataFrame:
     """One scaling round over every poll: health state and, for unhealthy polls, the best setting."""
-    s = _status(spark, base_dir)
+    return scaling_round_from(_status(spark, base_dir), _requests(spark, base_dir))
+
+
+def scaling_round_from(s: DataFrame, requests_dim: DataFrame) -> DataFrame:
+    """Scaling round over the polls of ``s`` with the parsed resource requests ``requests_dim``."""
     judged = s.withColumn("state", dc.health_state())
-    best = best_parameters_hpa(spark, base_dir).select(
+    best = best_parameters_hpa_from(s, requests_dim).select(
         "status_id",
         F.col("cpu").alias("new_cpu"),
         F.col("memory").alias("new_memory"),
