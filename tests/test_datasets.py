@@ -29,3 +29,14 @@ CASES = [
 def test_matches_reference_sql(spark, request, folder, job, sql):
     base = request.getfixturevalue(folder)
     assert_same_rows(job(spark, base), sql, base)
+
+
+def test_winsorise_clips_low_then_high_of_clipped(spark):
+    from capsight.operators import wrangle as wr
+
+    # Two iterations of one run: the upper quantile is taken after the lower clip.
+    means = spark.createDataFrame(
+        [("r", 1, 0.75), ("r", 2, 15.403886), ("r", 3, None)], "run_id string, iteration int, median_latency double"
+    )
+    got = {r.iteration: r.median_latency_clipped for r in wr.winsorise(means, "median_latency", ["run_id"]).collect()}
+    assert got[1] == pytest.approx(2.2153886) and got[2] == pytest.approx(14.0850363) and got[3] is None
