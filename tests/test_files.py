@@ -96,6 +96,7 @@ def test_request_log_files(spark, run_root):
 
 
 def test_flatten_instant_vector(spark):
+    # Made-up query answers: one vector, one matrix, one truncated body, one error.
     good = {"status": "success", "data": {"resultType": "vector", "result": [
         {"metric": {"pod": "a"}, "value": [1618245673.25, "1.5"]},
         {"metric": {"pod": "b"}, "value": [1618245673, "NaN"]},
