@@ -26,6 +26,7 @@ import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from capsight.llm.components import connected_components
 from capsight.llm.tables import corpus_table, stored
@@ -65,8 +66,10 @@ def pieces(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         start = end
 
 
-COUNTED = "row long, doc_id long, n_shingles int, set_key binary, shared int"
-CUT = "fragment int, base long, owners binary, grams binary, doc_ids array<long>, sizes array<int>, keys array<binary>, met array<int>"
+KNOWN = [("base", pa.int64()), ("owners", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("keys", pa.list_(pa.binary())), ("met", pa.list_(pa.int32()))]
+CUT = pa.schema([("fragment", pa.int32()), ("grams", pa.binary()), *KNOWN])
+PARTIAL = pa.schema([*KNOWN, ("counts", pa.binary())])
+COUNTED = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n", pa.int32()), ("set_key", pa.binary()), ("shared", pa.int32())])
 
 
 def cut_sets(words: int, fragments: int):
@@ -78,7 +81,6 @@ def cut_sets(words: int, fragments: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         base = TaskContext.get().partitionId() << 36
-        schema = pa.schema([("fragment", pa.int32()), ("base", pa.int64()), ("owners", pa.binary()), ("grams", pa.binary()), ("doc_ids", pa.list_(pa.int64())), ("sizes", pa.list_(pa.int32())), ("keys", pa.list_(pa.binary())), ("met", pa.list_(pa.int32()))])
         for batch in batches:
             for piece in pieces(batch):
                 sets = [gram_set(t.as_py(), words) for t in piece.column("text")]
@@ -98,44 +100,62 @@ def cut_sets(words: int, fragments: int):
                 place = ((grams >> np.uint64(32)) * np.uint64(fragments) >> np.uint64(32)).astype(np.int64)
                 ends = np.searchsorted(place, np.arange(fragments + 1))
                 low = grams.astype(np.uint32)
-                rows = [(f, base, owners[a:b].tobytes(), low[a:b].tobytes(), None, None, None, None) for f, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if b > a]
+                rows = [(f, low[a:b].tobytes(), base, owners[a:b].tobytes(), None, None, None, None) for f, (a, b) in enumerate(zip(ends[:-1], ends[1:])) if b > a]
                 home = (base >> 16) % fragments  # any fragment will do for what is known of the rows
-                rows.append((home, base, None, None, piece.column("doc_id").to_pylist(), [len(s) for s in sets], keys, met.tolist()))
-                yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows), schema)], schema=schema)
+                rows.append((home, None, base, None, piece.column("doc_id").to_pylist(), [len(s) for s in sets], keys, met.tolist()))
+                yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows), CUT)], schema=CUT)
                 base += 1 << 16
 
     return run
 
 
 def count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Within one fragment, count for each row the n-grams that another row has too; pass on what is known of the rows."""
-    schema = pa.schema([("row", pa.int64()), ("doc_id", pa.int64()), ("n_shingles", pa.int32()), ("set_key", pa.binary()), ("shared", pa.int32())])
-    rows, grams = [], []
+    """Within one fragment, count for each row the n-grams that another row has too, piece by piece; pass on what is known of the rows."""
+    bases, owners, grams = [], [], []
     for batch in batches:
-        for r in batch.to_pylist():
-            if r["grams"] is None:
-                n = len(r["sizes"])
-                yield pa.RecordBatch.from_arrays([pa.array(np.arange(n) + r["base"]), pa.array(r["doc_ids"], pa.int64()), pa.array(r["sizes"], pa.int32()), pa.array(r["keys"], pa.binary()), pa.array(r["met"], pa.int32())], schema=schema)
-            else:
-                owners = np.frombuffer(r["owners"], np.uint16).astype(np.int64)
-                rows.append(np.where(owners == NO_OWNER, -1, owners + r["base"]))
-                grams.append(np.frombuffer(r["grams"], np.uint32))
-    if rows:
-        row, gram = np.concatenate(rows), np.concatenate(grams)
-        order = np.argsort(gram)
-        row, gram = row[order], gram[order]
-        same = np.r_[False, gram[1:] == gram[:-1], False]
-        row, n = np.unique(row[(same[:-1] | same[1:]) & (row >= 0)], return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(row), pa.nulls(len(row), pa.int64()), pa.nulls(len(row), pa.int32()), pa.nulls(len(row), pa.binary()), pa.array(n.astype(np.int32))], schema=schema)
+        known = pc.is_null(batch.column("grams"))
+        rest = batch.filter(known).drop_columns(["fragment", "grams"])
+        yield pa.RecordBatch.from_arrays([*rest.columns, pa.nulls(rest.num_rows, pa.binary())], schema=PARTIAL)
+        for r in batch.filter(pc.invert(known)).select(["base", "owners", "grams"]).to_pylist():
+            owners.append(np.frombuffer(r["owners"], np.uint16))
+            grams.append(np.frombuffer(r["grams"], np.uint32))
+            bases.append(r["base"])
+    if not bases:
+        return
+    piece = np.repeat(np.argsort(np.argsort(bases)), [len(o) for o in owners])
+    row, gram = (piece << 16) + np.concatenate(owners), np.concatenate(grams)
+    order = np.argsort(gram)
+    row, gram = row[order], gram[order]
+    same = np.r_[False, gram[1:] == gram[:-1], False]
+    row, n = np.unique(row[(same[:-1] | same[1:]) & (row & 0xFFFF != NO_OWNER)], return_counts=True)
+    ends = np.searchsorted(row >> 16, np.arange(len(bases) + 1))
+    found = [(base, (row[a:b] & 0xFFFF).astype(np.uint16).tobytes(), None, None, None, None, n[a:b].astype(np.int32).tobytes()) for base, a, b in zip(sorted(bases), ends[:-1], ends[1:]) if b > a]
+    if found:
+        yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*found), PARTIAL)], schema=PARTIAL)
+
+
+def sum_shared(parts: pa.Table) -> pa.Table:
+    """Add up the fragments' counts for the rows of one piece."""
+    parts = parts.to_pylist()
+    known = next(r for r in parts if r["owners"] is None)
+    shared = np.array(known["met"], np.int32)
+    for r in parts:
+        if r["owners"] is not None:
+            shared[np.frombuffer(r["owners"], np.uint16)] += np.frombuffer(r["counts"], np.int32)
+    row = np.arange(len(shared)) + known["base"]
+    return pa.table([pa.array(row), pa.array(known["doc_ids"], pa.int64()), pa.array(known["sizes"], pa.int32()), pa.array(known["keys"], pa.binary()), pa.array(shared)], schema=COUNTED)
 
 
 def segments(words: int):
-    """Map documents (doc_id, text, node, set_key) to their n-gram sets, cut into segments by hash."""
+    """Map documents (text, node, set_key) to their n-gram sets, cut into segments by hash.
+
+    ``sketch`` has 32 bits; each n-gram turns one of them over. Sets whose sketches differ in k bits differ in k n-grams at least.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in pieces(batch):
-                node, part, grams = [], [], []
+                node, part, grams, sketch = [], [], [], []
                 for t, n, k in zip(piece.column("text"), piece.column("node").to_pylist(), piece.column("set_key").to_pylist()):
                     found = gram_set(t.as_py(), words)
                     if set_key(found) == k:
@@ -145,7 +165,8 @@ def segments(words: int):
                                 node.append(n)
                                 part.append(s)
                                 grams.append(found[a:b].astype(np.int64))
-                yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), pa.array(part, pa.int32()), pa.array(grams, pa.list_(pa.int64()))], names=["node", "segment", "grams"])
+                                sketch.append(int(np.bitwise_xor.reduce(np.uint64(1) << (found[a:b] >> np.uint64(55) & np.uint64(31)))))
+                yield pa.RecordBatch.from_arrays([pa.array(node, pa.int64()), pa.array(part, pa.int32()), pa.array(grams, pa.list_(pa.int64())), pa.array(sketch, pa.int64())], names=["node", "segment", "grams", "sketch"])
 
     return run
 
@@ -169,13 +190,13 @@ def similarity_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     spark = docs.sparkSession
     fragments = int(spark.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select("doc_id", "text")
-    cut = docs.mapInArrow(cut_sets(words, fragments), CUT).repartition(fragments, "fragment") if fragments == 1 else docs.mapInArrow(cut_sets(words, fragments), CUT).repartitionById(fragments, F.col("fragment"))
-    counted = stored(cut.mapInArrow(count_shared, COUNTED).groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("n_shingles").alias("n"), F.max("set_key").alias("set_key"), F.sum("shared").alias("shared")), "documents-counted")
+    cut = docs.mapInArrow(cut_sets(words, fragments), from_arrow_schema(CUT)).repartitionById(fragments, F.col("fragment"))
+    counted = stored(cut.mapInArrow(count_shared, from_arrow_schema(PARTIAL)).groupBy("base").applyInArrow(sum_shared, from_arrow_schema(COUNTED)), "documents-counted")
 
     classes = counted.where("n > 0").groupBy("set_key").agg(F.min(F.struct("row", "doc_id")).alias("first"), F.max("n").alias("n"), F.max("shared").alias("shared"))
     open_ = stored(classes.where(F.col("shared") * 100 >= F.col("n") * percent).select(F.col("first.row").alias("node"), F.col("first.doc_id").alias("doc_id"), "set_key"), "open-sets")
     texts = docs.join(open_.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id"))).select("text", "node", "set_key")
-    sets = stored(texts.mapInArrow(segments(words), "node long, segment int, grams array<long>").dropDuplicates(["node", "segment"]), "open-segments")
+    sets = stored(texts.mapInArrow(segments(words), "node long, segment int, grams array<long>, sketch long").dropDuplicates(["node", "segment"]), "open-segments")
     links = _links(sets, percent)
 
     labels = connected_components(links).withColumnRenamed("node", "row").join(counted.select("row", "set_key"), "row").select("set_key", "component")
@@ -205,9 +226,13 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     placed = heads.join(connected_components(first), "node", "left").withColumn("component", F.coalesce("component", "node"))
     placed = stored(placed, "set-heads-placed")
     mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("gram")
-    left = placed.join(mixed, "gram", "left_semi")
-    right = left.select("gram", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("u").alias("u_b"), F.col("component").alias("other"))
-    rest = left.join(right, "gram").where(f"component < other and {reach}").select(F.col("node").alias("a"), "b", F.col("n").alias("n_a"), "n_b").distinct()
+    pairs = range(SEGMENTS // 2)
+    sketches = sets.groupBy("node").agg(*(F.bit_xor(F.expr(f"if(segment div 2 = {k}, shiftleft(sketch, 32 * (segment % 2)), 0L)")).alias(f"s{k}") for k in pairs))
+    left = placed.join(mixed, "gram", "left_semi").join(sketches, "node")
+    right = left.select("gram", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("u").alias("u_b"), F.col("component").alias("other"), *(F.col(f"s{k}").alias(f"t{k}") for k in pairs))
+    apart = " + ".join(f"bit_count(s{k} ^ t{k})" for k in pairs)
+    close = f"({apart}) * {100 + percent} <= (n + n_b) * {100 - percent}"
+    rest = left.join(right, "gram").where(f"component < other and {reach} and {close}").select(F.col("node").alias("a"), "b", F.col("n").alias("n_a"), "n_b").distinct()
     return first.unionByName(similar(rest, sets, percent).select("a", "b"))
 
 
