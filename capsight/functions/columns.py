@@ -38,25 +38,25 @@ def normalise_metric_name(name: Column) -> Column:
 
 def cpu_millicores(q: Column) -> Column:
     """'150m' -> 150; plain decimal cores '1', '0.25' -> cores*1000 rounded down; anything else NULL."""
-    milli = F.regexp_extract(q, r"^([0-9]+)m$", 1)
-    cores = F.regexp_extract(q, r"^([0-9]+(\.[0-9]+)?|\.[0-9]+)$", 1)
+    milli = F.regexp_extract(q, r"^([0-9]+)m\z", 1)
+    cores = F.regexp_extract(q, r"^([0-9]+(\.[0-9]+)?|\.[0-9]+)\z", 1)
     return (
-        F.when(milli != "", milli.cast("bigint"))
-        .when(cores != "", F.floor(cores.cast("decimal(38,9)") * 1000))
-        .cast("int")
+        F.when(milli != "", milli.try_cast("bigint"))
+        .when(cores != "", F.floor(cores.try_cast("decimal(38,9)") * 1000))
+        .try_cast("int")
     )
 
 
 def memory_mebibytes(q: Column) -> Column:
     """'300Mi' -> 300; '1Gi' -> 1024; '300M' (decimal megabytes) -> floor(N*10^6/2^20); else NULL."""
-    mi = F.regexp_extract(q, r"^([0-9]+)Mi$", 1)
-    gi = F.regexp_extract(q, r"^([0-9]+)Gi$", 1)
-    mb = F.regexp_extract(q, r"^([0-9]+)M$", 1)
+    mi = F.regexp_extract(q, r"^([0-9]+)Mi\z", 1)
+    gi = F.regexp_extract(q, r"^([0-9]+)Gi\z", 1)
+    mb = F.regexp_extract(q, r"^([0-9]+)M\z", 1)
     return (
-        F.when(mi != "", mi.cast("bigint"))
-        .when(gi != "", gi.cast("bigint") * 1024)
-        .when(mb != "", F.floor(mb.cast("decimal(38,0)") * 1000000 / 1048576))
-        .cast("int")
+        F.when(mi != "", mi.try_cast("bigint"))
+        .when(gi != "", gi.try_cast("bigint") * 1024)
+        .when(mb != "", F.floor(mb.try_cast("decimal(38,0)") * 1000000 / 1048576))
+        .try_cast("int")
     )
 
 

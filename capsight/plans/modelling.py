@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import itertools
 import logging
-import os
 
 import numpy as np
 import pandas as pd
@@ -21,7 +20,7 @@ from capsight.operators import models as md
 from capsight.operators import wrangle as wr
 from capsight.plans.datasets import training_dataset
 from capsight.plans.decisions import _requests, _status, clamped_polls
-from capsight.session import checkpoint_dir, scratch_path
+from capsight.session import checkpoint_dir, path_exists, scratch_path
 from capsight.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -363,7 +362,7 @@ def save_models(spark: SparkSession, models: list[md.LinearModel], store: str) -
 def load_models(spark: SparkSession, store: str, algorithm: str, targets=tuple(md.TARGETS)) -> list[md.LinearModel]:
     """Load the stored models of one algorithm; a missing target is logged and left out."""
     out = []
-    if not os.path.exists(store):
+    if not path_exists(spark, store):
         log.error("model store %s does not exist", store)
         return out
     rows = {r["target"]: r for r in spark.read.parquet(store).where(F.col("algorithm") == algorithm).collect()}

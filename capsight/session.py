@@ -34,13 +34,15 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_nam
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; a fresh local one is registered only when none is set."""
+    """The session's checkpoint folder; a local session without one gets a fresh local folder, a cluster session an error."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         configured = tempfile.mkdtemp(prefix="capsight-ckpt-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
@@ -52,3 +54,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     if base.startswith("file:"):
         base = base[len("file:"):]
     return os.path.join(base, "capsight", name, uuid.uuid4().hex)
+
+
+def path_exists(spark: SparkSession, path: str, file_only: bool = False) -> bool:
+    """Whether a path of any file system that Spark can read exists (with ``file_only``: as a single file)."""
+    at = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    system = at.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.exists(at) and (not file_only or system.getFileStatus(at).isFile())
