@@ -8,6 +8,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType
 
 from capsight.llm.components import connected_components
 from capsight.llm.tables import corpus_table, stored
@@ -24,6 +25,18 @@ def hash_shape(vectors: int, cosine: float) -> tuple[int, int]:
     return bits, math.ceil(math.log(MISSED) / math.log(1 - meet))
 
 
+@F.pandas_udf(ArrayType(DoubleType()))
+def unit_length(vectors: pd.Series) -> pd.Series:
+    """Each vector at length one; null where it has no direction. Equal vectors stay equal, as the exact sum has one order."""
+    out = []
+    for vector in vectors:
+        x = np.asarray([] if vector is None else vector, float)
+        scale = np.abs(x).max(initial=0)
+        x = x / scale if 0 < scale < math.inf else None
+        out.append(None if x is None else x / math.sqrt(math.fsum(x * x)))
+    return pd.Series(out)
+
+
 def sign_codes(bits: int, tables: int, seed: int = 11):
     """Pandas function: the code of each vector in every table."""
 
@@ -86,12 +99,7 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9) -> DataFrame:
     occur. A vector that is null, empty, zero or holds null or non-finite numbers is linked with nothing. The smallest vec_id of a
     component is kept. Of pairs right at the threshold, about MISSED are not found; closer ones hardly ever.
     """
-    v = F.transform("embedding", lambda x: x.cast("double"))
-    scale = F.array_max(F.transform("v", F.abs))
-    rows = vectors.select("vec_id", v.alias("v")).withColumn("sound", F.coalesce(F.forall("v", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < math.inf)) & (scale > 0), F.lit(False)))
-    unit = F.transform("v", lambda x: x / scale)
-    norm = F.sqrt(F.aggregate(unit, F.lit(0.0), lambda a, x: a + x * x))
-    rows = stored(rows.select("vec_id", F.when(F.col("sound"), F.transform(unit, lambda x: x / norm)).alias("unit")), "unit-vectors")
+    rows = stored(vectors.select("vec_id", unit_length("embedding").alias("unit")), "unit-vectors")
     sound = rows.where("unit is not null")
     classes = stored(sound.groupBy("unit").agg(F.min("vec_id").alias("first"), F.count(F.lit(1)).alias("copies")), "distinct-vectors")
     bits, tables = hash_shape(classes.count(), cosine)
