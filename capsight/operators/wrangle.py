@@ -264,18 +264,21 @@ def combine_runs_median(derived: DataFrame, runs: DataFrame) -> DataFrame:
     )
 
 
-def extremum_slice(grid: DataFrame, fn: str = "min", mode: str = "memory") -> DataFrame:
-    """Grid rows whose memory and/or cpu equals the column's min, median or max over the whole table."""
-    agg = {"min": F.min, "max": F.max, "median": F.median}[fn]
+def extremum_slices(grid: DataFrame) -> DataFrame:
+    """Grid rows whose memory, cpu or both equal the column's min, median or max over the whole table.
+
+    A row is returned once for each of the nine (fn, mode) slices that it belongs to.
+    """
     g = grid.distinct()
-    cols = {"memory": ["memory"], "cpu": ["cpu"], "both": ["memory", "cpu"]}[mode]
-    stats = g.agg(*[agg(F.col(c)).cast("double").alias(f"_v_{c}") for c in cols]).withColumn("_k", F.lit(0))
+    fns, modes = {"min": F.min, "median": F.median, "max": F.max}, {"memory": ["memory"], "cpu": ["cpu"], "both": ["memory", "cpu"]}
+    stats = g.agg(*[fn(c).cast("double").alias(f"_{name}_{c}") for name, fn in fns.items() for c in modes["both"]])
     # The statistics side is a global aggregate: exactly one row, so broadcasting it is bounded.
-    j = g.withColumn("_k", F.lit(0)).join(F.broadcast(stats), "_k", "inner")
-    cond = None
-    for c in cols:
-        part = F.col(c).cast("double") == F.col(f"_v_{c}")
-        cond = part if cond is None else cond & part
-    return j.where(cond).select(
-        F.lit(fn).alias("fn"), F.lit(mode).alias("mode"), "run_id", "file_name", "iteration", "cpu", "memory", "pods", "rps"
-    )
+    j = g.withColumn("_k", F.lit(0)).join(F.broadcast(stats.withColumn("_k", F.lit(0))), "_k", "inner")
+    slices = []
+    for fn in fns:
+        at = {c: F.col(c).cast("double") == F.col(f"_{fn}_{c}") for c in modes["both"]}
+        for mode, cols in modes.items():
+            held = at[cols[0]] & at[cols[-1]]
+            slices.append(F.when(held, F.struct(F.lit(fn).alias("fn"), F.lit(mode).alias("mode"))))
+    j = j.withColumn("_s", F.explode(F.array_compact(F.array(*slices))))
+    return j.select("_s.fn", "_s.mode", "run_id", "file_name", "iteration", "cpu", "memory", "pods", "rps")

@@ -258,15 +258,19 @@ FROM m WHERE mean_value IS NOT NULL GROUP BY iteration, workload, metric
 """
 
 
-def extremum_slice(spark: SparkSession, base_dir: str, fn: str = "min", mode: str = "memory") -> DataFrame:
-    """Grid rows whose memory (and/or cpu) equals the column's minimum, median or maximum."""
-    return wr.extremum_slice(Tables(spark, base_dir).experiment_grid, fn, mode)
+def extremum_slice(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Grid rows whose memory (and/or cpu) equals the column's minimum, median or maximum, for every such choice."""
+    return wr.extremum_slices(Tables(spark, base_dir).experiment_grid)
 
 
 EXTREMUM_SLICE_SQL = """
-WITH g AS (SELECT DISTINCT * FROM experiment_grid)
-SELECT 'min' AS fn, 'memory' AS mode, run_id, file_name, iteration, cpu, memory, pods, rps
-FROM g WHERE memory = (SELECT min(memory) FROM g)
+WITH g AS (SELECT DISTINCT * FROM experiment_grid),
+v AS (SELECT 'min' AS fn, min(memory) AS m, min(cpu) AS c FROM g
+      UNION ALL SELECT 'median', median(memory), median(cpu) FROM g
+      UNION ALL SELECT 'max', max(memory), max(cpu) FROM g)
+SELECT fn, mode, run_id, file_name, iteration, cpu, memory, pods, rps
+FROM g, v, (VALUES ('memory'), ('cpu'), ('both')) AS t(mode)
+WHERE (mode = 'cpu' OR memory = m) AND (mode = 'memory' OR cpu = c)
 """
 
 

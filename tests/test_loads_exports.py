@@ -78,3 +78,10 @@ def test_training_dataset_has_one_row_per_iteration(spark, sf001):
     df = ds.build_training_dataset(spark, sf001)
     assert df.count() > 0
     assert df.groupBy("run_id", "iteration", "workload").count().where("count > 1").count() == 0
+
+
+def test_catalog_answers_that_are_no_lists_of_integer_ids(spark):
+    bodies = ['{"error": "x"}', '{"id": 5}', '[{"id": "7"}, {"id": 8, "name": "tea"}]', '[{"id": 1}', "[]", None]
+    rows = [(i, "shop", "products", b) for i, b in enumerate(bodies)]
+    got = ex.catalog_ids(spark.createDataFrame(rows, "payload_id long, namespace string, entity string, body string"))
+    assert [tuple(r) for r in got.collect()] == [(2, "shop", "products", 1, 8, "tea")]
