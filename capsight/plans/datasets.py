@@ -7,6 +7,9 @@ the tables registered as views; the tests compare both.
 
 from __future__ import annotations
 
+import bisect
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -320,6 +323,66 @@ def training_dataset(derived: DataFrame, samples: DataFrame, grid: DataFrame, ru
     )
 
 
+def _unbeaten(settings: pd.DataFrame) -> pd.DataFrame:
+    """Rows that no other row matches or undercuts in all three costs while being lower in one."""
+    costs = list(zip(settings["cpu"] * settings["pods"], settings["memory"] * settings["pods"], settings["response_ms"]))
+    unbeaten = set()
+    memories, responses = [], []  # of unbeaten settings so far: memory ascending, response time descending
+    for cost in sorted(set(costs)):  # whatever beats a setting sorts before it
+        _, memory, response = cost
+        at = bisect.bisect_right(memories, memory)
+        if at and responses[at - 1] <= response:
+            continue
+        unbeaten.add(cost)
+        end = at
+        while end < len(responses) and responses[end] >= response:
+            end += 1
+        memories[at:end], responses[at:end] = [memory], [response]
+    return settings[[c in unbeaten for c in costs]]
+
+
+def efficient_settings_from(derived: DataFrame, grid: DataFrame, runs: DataFrame) -> DataFrame:
+    """Measured settings of each deployment and planned load that no other beats on response time, cpu and memory.
+
+    The last step sees one row per distinct setting of the benchmark grid, so its groups
+    grow with the grid and not with the measurements.
+    """
+    runs = runs.where(F.col("kind") == "dataset")
+    own = runs.select("run_id", "namespace", "deployment", wr.dash_token(F.col("deployment"), 1).alias("workload"))
+    measured = (
+        wr.mean_per_iteration_workload(derived.join(own.select("run_id"), "run_id", "left_semi"), runs)
+        .select("run_id", "iteration", "workload", "response_time")
+        .join(own, ["run_id", "workload"])
+        .join(wr.variation_for_runs(grid, runs).drop("workload"), ["run_id", "iteration"])
+        .where(F.col("response_time").isNotNull() & F.col("rps").isNotNull())
+    )
+    settings = measured.groupBy("namespace", "deployment", "rps", "cpu", "memory", "pods").agg(
+        F.count("*").alias("iterations"), F.median("response_time").alias("response_ms")
+    )
+    return settings.groupBy("namespace", "deployment", "rps").applyInPandas(_unbeaten, settings.schema)
+
+
+def efficient_settings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The settings worth choosing from: measured ones that are not beaten on speed, cpu and memory together."""
+    t = Tables(spark, base_dir)
+    return efficient_settings_from(t.derived_metrics, t.experiment_grid, t.test_runs)
+
+
+EFFICIENT_SETTINGS_SQL = f"""
+WITH m AS ({MEAN_PER_ITERATION_WORKLOAD_SQL}), v AS ({VARIATION_FOR_RUNS_SQL}),
+s AS (
+  SELECT r.namespace, r.deployment, v.rps, v.cpu, v.memory, v.pods, count(*) AS iterations, median(m.response_time) AS response_ms
+  FROM test_runs r JOIN m ON m.run_id = r.run_id AND m.workload = split_part(r.deployment, '-', 2)
+  JOIN v ON v.run_id = m.run_id AND v.iteration = m.iteration
+  WHERE r.kind = 'dataset' AND m.response_time IS NOT NULL AND v.rps IS NOT NULL GROUP BY ALL
+)
+SELECT * FROM s WHERE NOT EXISTS (
+  SELECT 1 FROM s o WHERE o.namespace = s.namespace AND o.deployment = s.deployment AND o.rps = s.rps
+    AND o.response_ms <= s.response_ms AND o.cpu * o.pods <= s.cpu * s.pods AND o.memory * o.pods <= s.memory * s.pods
+    AND (o.response_ms < s.response_ms OR o.cpu * o.pods < s.cpu * s.pods OR o.memory * o.pods < s.memory * s.pods))
+"""
+
+
 def build_training_dataset(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per run, one load-normalised row per iteration of the workload under test, joined with the experiment grid."""
     t = Tables(spark, base_dir)

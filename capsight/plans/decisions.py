@@ -261,6 +261,36 @@ def scaling_round_from(s: DataFrame, requests_dim: DataFrame) -> DataFrame:
     )
 
 
+def autoscaler_comparison_from(status: DataFrame, requests_dim: DataFrame) -> DataFrame:
+    """Per service, what the best setting and the replica rule reserve on average, and how fast each is by the formula."""
+    known = F.col("cpu_limit_m").isNotNull() & F.col("memory_limit_mi").isNotNull() & F.col("pods").isNotNull()
+    best = best_parameters_hpa_from(status.where(known), requests_dim).select(
+        "status_id", F.col("cpu").alias("_cpu"), F.col("memory").alias("_memory"), F.col("pods").alias("_pods"), "pred_response_ms"
+    )
+    polls = unhealthy_polls(status.where(known)).withColumn("_replicas", dc.replicas_needed()).join(best, "status_id")
+    own = F.col("cpu_limit_m"), F.col("memory_limit_mi")
+    settings = {
+        "now": (*own, F.col("pods"), None),
+        "hybrid": (F.col("_cpu"), F.col("_memory"), F.col("_pods"), F.col("pred_response_ms")),
+        "horizontal": (*own, F.col("_replicas"), None),
+    }
+    means = []
+    for name, (cpu, memory, pods, response) in settings.items():
+        if response is None:
+            response = predictions(cpu, memory, pods, F.col("rps"))["pred_response_ms"]
+        means += [
+            F.avg(cpu * pods).alias(f"{name}_cpu_m"),
+            F.avg(memory * pods).alias(f"{name}_memory_mi"),
+            F.avg(response).alias(f"{name}_response_ms"),
+        ]
+    return polls.groupBy("namespace", "service").agg(F.count("*").alias("polls"), *means)
+
+
+def autoscaler_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Compare, per service, the current settings, the best settings and the horizontal replica rule."""
+    return autoscaler_comparison_from(_status(spark, base_dir), _requests(spark, base_dir))
+
+
 def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean squared error and R2 of the closed-form response-time model against observed polls."""
     s = _status(spark, base_dir)
@@ -511,3 +541,19 @@ WITH {_BIAS_SQL}, {_topsis_sql('valid', "presets AS (SELECT 'default' AS preset,
 SELECT b.status_id, b.idx, v.cpu, v.memory, v.pods, b.closeness
 FROM best b JOIN valid v ON v.status_id = b.status_id AND v.idx = b.idx
 """
+
+_NOW_MS = formula_sql("s.cpu_limit_m", "s.memory_limit_mi", "s.pods", "s.rps")["pred_response_ms"]
+_HORIZONTAL_MS = formula_sql("s.cpu_limit_m", "s.memory_limit_mi", "h.replicas", "s.rps")["pred_response_ms"]
+
+AUTOSCALER_COMPARISON_SQL = f"""
+WITH b AS ({BEST_PARAMETERS_HPA_SQL}), h AS ({HPA_REPLICAS_SQL}), t AS ({TARGET_HEALTH_SQL})
+SELECT s.namespace, s.service, count(*) AS polls,
+  avg(s.cpu_limit_m * s.pods) AS now_cpu_m, avg(s.memory_limit_mi * s.pods) AS now_memory_mi, avg({_NOW_MS}) AS now_response_ms,
+  avg(b.cpu * b.pods) AS hybrid_cpu_m, avg(b.memory * b.pods) AS hybrid_memory_mi, avg(b.pred_response_ms) AS hybrid_response_ms,
+  avg(s.cpu_limit_m * h.replicas) AS horizontal_cpu_m, avg(s.memory_limit_mi * h.replicas) AS horizontal_memory_mi,
+  avg({_HORIZONTAL_MS}) AS horizontal_response_ms
+FROM service_status s JOIN t USING (status_id) JOIN h USING (status_id) JOIN b USING (status_id)
+WHERE t.state IN ('response', 'cpu', 'memory')
+  AND s.cpu_limit_m IS NOT NULL AND s.memory_limit_mi IS NOT NULL AND s.pods IS NOT NULL
+GROUP BY s.namespace, s.service
+"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from capsight.session import scratch_path
+from capsight.sources import exports as ex
 from capsight.sources import ingest as ig
 from capsight.sources.tables import Tables
 
@@ -107,3 +108,40 @@ SELECT response_id, run_id, iteration, query_name, namespace, pod, container,
             ELSE TRY_CAST(json_extract_string(v, '$[1]') AS DOUBLE) END AS value
 FROM pts
 """
+
+
+def scan_run_files_to(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    return _run(spark, ex.run_file_samples(Tables(spark, base_dir).run_files), out_dir)
+
+
+def scan_run_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Samples of every run's per-iteration metric files in one typed table; unreadable lines quarantined."""
+    return scan_run_files_to(spark, base_dir, scratch_path(spark, "run_files"))
+
+
+def parse_instant_vector_to(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    return _run(spark, ex.instant_vector(Tables(spark, base_dir).instant_responses), out_dir, partition_by=None)
+
+
+def parse_instant_vector(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Stored instant-query answers as one row of labels and value per series; other answers quarantined."""
+    return parse_instant_vector_to(spark, base_dir, scratch_path(spark, "instant_responses"))
+
+
+PARSE_INSTANT_VECTOR_SQL = """
+WITH good AS (
+  SELECT response_id, query_name, TRY_CAST(body AS JSON) AS j FROM instant_responses
+  WHERE http_status = 200 AND json_valid(body)
+    AND json_extract_string(TRY_CAST(body AS JSON), '$.status') = 'success'
+    AND json_extract_string(TRY_CAST(body AS JSON), '$.data.resultType') = 'vector'
+    AND json_type(TRY_CAST(body AS JSON), '$.data.result') = 'ARRAY'
+),
+series AS (SELECT response_id, query_name, unnest(json_extract(j, '$.data.result[*]')) AS s FROM good)
+SELECT response_id, query_name, json_extract_string(s, '$.metric.__name__') AS metric_name,
+       json_extract_string(s, '$.metric.namespace') AS namespace, json_extract_string(s, '$.metric.deployment') AS deployment,
+       json_extract_string(s, '$.metric.pod') AS pod, json_extract_string(s, '$.metric.container') AS container,
+       TRY_CAST(json_extract_string(s, '$.value[0]') AS DOUBLE) AS sample_ts,
+       CASE json_extract_string(s, '$.value[1]') WHEN 'NaN' THEN NULL WHEN '+Inf' THEN 'Infinity'::DOUBLE
+            WHEN '-Inf' THEN '-Infinity'::DOUBLE ELSE TRY_CAST(json_extract_string(s, '$.value[1]') AS DOUBLE) END AS value
+FROM series
+"""

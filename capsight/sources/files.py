@@ -26,8 +26,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capsight.functions.columns import empty_to_null, nan_to_null
+from capsight.sources.exports import csv_lines, csv_value, finite_number
 from capsight.sources.schemas import REQUEST_LOG
 
+
 def _path() -> Column:
     return F.col("_metadata.file_path")
 
@@ -65,25 +67,21 @@ def read_derived_metric_files(spark: SparkSession, root: str, runs: str = "*") -
 def read_metric_sample_files(spark: SparkSession, root: str, runs: str = "*") -> DataFrame:
     """``metrics_<i>.csv`` (raw samples) of every run folder, in the column layout of telemetry_samples.
 
-    The label columns of a range answer depend on the query, so the header decides
-    which labels exist; labels a file lacks are NULL. ``custom_metrics_*`` files
+    The label columns of a range answer depend on the query, so each file's own header
+    decides where its labels are; labels a file lacks are NULL. ``custom_metrics_*`` files
     are not matched (their names do not start with ``metrics_``).
     """
     name = r"metrics_(\d+)\.csv"
-    raw = spark.read.option("header", True).csv(os.path.join(root, runs, "metrics_*.csv"))
+    files = spark.read.text(os.path.join(root, runs, "metrics_*.csv"), wholetext=True)
+    lines = csv_lines(files.select(_run_id(name).alias("run_id"), _iteration(name).alias("iteration"), F.col("value").alias("content")))
     labels = ["namespace", "pod", "container", "deployment", "replicaset", "direction", "le"]
-
-    def label(c: str) -> Column:
-        return empty_to_null(F.col(c)) if c in raw.columns else F.lit(None).cast("string")
-
-    ts = F.col("timestamp").try_cast("double")
-    return raw.select(
-        _run_id(name).alias("run_id"),
-        _iteration(name).alias("iteration"),
-        F.timestamp_micros((ts * 1_000_000).cast("long")).alias("ts"),
-        F.col("__name__").alias("metric_name"),
-        *[label(c).alias(c) for c in labels],
-        nan_to_null(F.col("value").try_cast("double")).alias("value"),
+    return lines.select(
+        "run_id",
+        "iteration",
+        F.timestamp_micros((finite_number(csv_value("timestamp")) * 1_000_000).cast("long")).alias("ts"),
+        csv_value("__name__").alias("metric_name"),
+        *[empty_to_null(csv_value(c)).alias(c) for c in labels],
+        finite_number(csv_value("value")).alias("value"),
     )
 
 
@@ -147,26 +145,3 @@ def read_request_log_files(spark: SparkSession, root: str, runs: str = "*", patt
     run_id = F.regexp_extract(_path(), r"([^/]+)/[^/]+$", 1)
     cols = [run_id.alias("run_id")] + [F.col(renamed[f.name]).cast(f.dataType).alias(f.name) for f in REQUEST_LOG.fields[1:]]
     return raw.select(*cols)
-
-
-INSTANT_BODY_SCHEMA = (
-    "status string, data struct<resultType string, result array<struct<metric map<string,string>, value array<string>>>>"
-)
-
-
-def flatten_instant_vector(answers: DataFrame, body: str = "body") -> DataFrame:
-    """Stored instant-query answers to one row per series: the answer's other columns, the labels map,
-    the sample time (epoch seconds, fractional allowed) and the value (``"NaN"`` becomes NULL).
-
-    Answers that do not parse, are not ``success`` or are not vectors give no rows.
-    """
-    keep = [c for c in answers.columns if c != body]
-    parsed = answers.withColumn("_b", F.from_json(F.col(body), INSTANT_BODY_SCHEMA, {"mode": "PERMISSIVE"}))
-    ok = parsed.where((F.col("_b.status") == "success") & (F.col("_b.data.resultType") == "vector"))
-    series = ok.select(*keep, F.explode("_b.data.result").alias("_s"))
-    return series.select(
-        *keep,
-        F.col("_s.metric").alias("labels"),
-        F.try_element_at(F.col("_s.value"), F.lit(1)).try_cast("double").alias("sample_ts"),
-        nan_to_null(F.try_element_at(F.col("_s.value"), F.lit(2)).try_cast("double")).alias("value"),
-    )

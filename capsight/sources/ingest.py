@@ -62,7 +62,8 @@ def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
-def _split(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
+def split_by_reason(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
+    """Rows without a ``reason`` to reject them, and the rejected rows with theirs."""
     tagged = df.withColumn("_reason", reason)
     clean = tagged.where(F.col("_reason").isNull()).drop("_reason")
     bad = tagged.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
@@ -81,7 +82,7 @@ def clean_telemetry_samples(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.col("value").isNull(), "null value")
         .when(F.isnan("value"), "NaN value")
     )
-    clean, bad = _split(samples, reason)
+    clean, bad = split_by_reason(samples, reason)
     return clean.distinct(), bad
 
 
@@ -101,7 +102,7 @@ def clean_derived_metrics(derived: DataFrame) -> tuple[DataFrame, DataFrame]:
         nan_to_null(F.col("value")).alias("value"),
     )
     reason = F.when(~F.coalesce(F.col("metric").isin(DERIVED_METRIC_NAMES), F.lit(False)), "unknown metric")
-    clean, bad = _split(norm, reason)
+    clean, bad = split_by_reason(norm, reason)
     return clean.distinct(), bad
 
 
@@ -121,7 +122,7 @@ def clean_request_log(log: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.col("elapsed").isNull(), "null elapsed")
         .when(F.col("elapsed") < 0, "negative elapsed")
     )
-    clean, bad = _split(log.distinct(), reason)
+    clean, bad = split_by_reason(log.distinct(), reason)
     return clean.withColumn("ts", F.timestamp_millis("time_stamp")).select(*REQUEST_COLUMNS), bad
 
 
@@ -166,7 +167,7 @@ def flatten_range_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]
         .when(F.col("_body.status") != "success", "status not success")
         .when(F.col("_body.data.result").isNull(), "result is not a list")
     )
-    good, bad = _split(parsed, reason)
+    good, bad = split_by_reason(parsed, reason)
     series = good.select(
         "response_id", "run_id", "iteration", "query_name", F.explode("_body.data.result").alias("_s")
     )

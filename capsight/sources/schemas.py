@@ -70,6 +70,12 @@ LOAD_PLANS = _schema(
 
 CATALOG_PAYLOADS = _schema(("payload_id", L), ("namespace", S), ("entity", S), ("body", S))
 
+RUN_FILES = _schema(("run_id", S), ("file_name", S), ("content", S))
+
+INSTANT_RESPONSES = _schema(
+    ("response_id", L), ("namespace", S), ("query_name", S), ("asked_at", T), ("http_status", I), ("body", S),
+)
+
 SCHEMAS: dict[str, StructType] = {
     "test_runs": TEST_RUNS,
     "experiment_grid": EXPERIMENT_GRID,
@@ -81,6 +87,8 @@ SCHEMAS: dict[str, StructType] = {
     "resource_requests": RESOURCE_REQUESTS,
     "load_plans": LOAD_PLANS,
     "catalog_payloads": CATALOG_PAYLOADS,
+    "run_files": RUN_FILES,
+    "instant_responses": INSTANT_RESPONSES,
 }
 
 # Label columns that, with run_id and metric_name, identify one raw metric series.

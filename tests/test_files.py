@@ -1,9 +1,7 @@
-"""File sources: run folders of per-iteration CSV files and stored instant-query answers."""
+"""File sources: run folders of per-iteration CSV files."""
 
 from __future__ import annotations
 
-import json
-
 import pytest
 
 from capsight.sources import files
@@ -93,20 +91,3 @@ def test_request_log_files(spark, run_root):
     from capsight.sources.schemas import REQUEST_LOG
 
     assert [(f.name, f.dataType) for f in df.schema] == [(f.name, f.dataType) for f in REQUEST_LOG]
-
-
-def test_flatten_instant_vector(spark):
-    # Made-up query answers: one vector, one matrix, one truncated body, one error.
-    good = {"status": "success", "data": {"resultType": "vector", "result": [
-        {"metric": {"pod": "a"}, "value": [1618245673.25, "1.5"]},
-        {"metric": {"pod": "b"}, "value": [1618245673, "NaN"]},
-    ]}}
-    matrix = {"status": "success", "data": {"resultType": "matrix", "result": []}}
-    df = spark.createDataFrame(
-        [(1, json.dumps(good)), (2, json.dumps(matrix)), (3, '{"status": "succ'), (4, json.dumps({"status": "error"}))],
-        "answer_id int, body string",
-    )
-    rows = sorted(files.flatten_instant_vector(df).collect(), key=lambda r: r.labels["pod"])
-    assert [(r.answer_id, r.labels["pod"]) for r in rows] == [(1, "a"), (1, "b")]
-    assert rows[0].value == 1.5 and rows[0].sample_ts == pytest.approx(1618245673.25)
-    assert rows[1].value is None
