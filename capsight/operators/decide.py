@@ -248,19 +248,26 @@ def _preset_rows(presets: dict[str, list[float]]) -> Column:
     )
 
 
-def topsis(rows: DataFrame, presets: dict[str, list[float]] = WEIGHT_PRESETS, criteria=CRITERIA, key: str = "status_id") -> DataFrame:
+def topsis(
+    rows: DataFrame,
+    presets: dict[str, list[float]] = WEIGHT_PRESETS,
+    criteria=CRITERIA,
+    key: str = "status_id",
+    keep: tuple[str, ...] = ("cpu", "memory", "pods"),
+) -> DataFrame:
     """Closeness of every candidate row to the ideal, per weight preset (TOPSIS, vector normalisation).
 
     Each criterion is divided by the Euclidean norm of its column over the poll's
     candidates and weighted; the ideal (anti-ideal) takes the best (worst) weighted
     value of each criterion; closeness = d- / (d+ + d-), NULL for 0/0.
-    Returns (key, preset, idx, closeness).
+    Returns (key, preset, idx, setting, closeness); ``setting`` holds the row's ``keep`` columns.
     """
     w = Window.partitionBy(key)
     names = [c for c, _ in criteria]
     normed = rows.select(
         key,
         "idx",
+        F.struct(*keep).alias("setting"),
         *[
             F.try_divide(F.col(c).cast("double"), F.sqrt(F.sum(F.col(c).cast("double") * F.col(c).cast("double")).over(w))).alias(c)
             for c in names
@@ -281,7 +288,7 @@ def topsis(rows: DataFrame, presets: dict[str, list[float]] = WEIGHT_PRESETS, cr
         return F.sqrt(sq)
 
     closeness = F.try_divide(dist("worst"), dist("best") + dist("worst"))
-    return b.select(key, F.col("_p.preset").alias("preset"), "idx", closeness.alias("closeness"))
+    return b.select(key, F.col("_p.preset").alias("preset"), "idx", "setting", closeness.alias("closeness"))
 
 
 def weighted_sum(rows: DataFrame, presets: dict[str, list[float]] = WEIGHT_PRESETS, criteria=CRITERIA, key: str = "status_id") -> DataFrame:
@@ -308,8 +315,19 @@ def weighted_sum(rows: DataFrame, presets: dict[str, list[float]] = WEIGHT_PRESE
     return b.select(key, F.col("_p.preset").alias("preset"), "idx", score.alias("score"))
 
 
+def _rank_key(score: str) -> Column:
+    """Order of candidates: by score rounded to 9 decimals, then the lowest idx; NULL scores come last."""
+    return F.struct(F.coalesce(F.round(score, 9), F.lit(-1.0e300)), -F.col("idx"))
+
+
 def pick_best(scores: DataFrame, score: str, key: str = "status_id") -> DataFrame:
-    """Row with the highest score (rounded to 9 decimals) per (key, preset); ties and all-NULL go to the lowest idx."""
-    rank_key = F.struct(F.coalesce(F.round(score, 9), F.lit(-1.0e300)), -F.col("idx"))
-    best = scores.groupBy(key, "preset").agg(F.max_by(F.struct("idx", score), rank_key).alias("_b"))
-    return best.select(key, "preset", F.col("_b.idx").alias("idx"), F.col(f"_b.{score}").alias(score))
+    """The highest-scored candidate per (key, preset): its idx, its ``setting`` columns and the score."""
+    return scores.groupBy(key, "preset").agg(
+        F.max_by(F.struct("idx", "setting", score), _rank_key(score)).alias("_b")
+    ).select(key, "preset", "_b.idx", "_b.setting.*", f"_b.{score}")
+
+
+def flag_best(scores: DataFrame, score: str, key: str = "status_id") -> DataFrame:
+    """Add ``best``: whether the candidate has the highest score of its (key, preset)."""
+    w = Window.partitionBy(key, "preset")
+    return scores.withColumn("best", F.col("idx") == F.max_by("idx", _rank_key(score)).over(w))

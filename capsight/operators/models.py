@@ -8,18 +8,12 @@ the only thing brought to the driver; the k x k solves happen there. Min-max
 scaling is an affine map, so scaled statistics are derived from raw ones
 without another pass.
 
-Non-linear models:
-* kernel regression: random Fourier features of the RBF kernel (seeded), then a
-  ridge fit of the feature Gram, which Spark sums per partition with
-  ``mapInPandas``. This is the squared-loss approximation of epsilon-insensitive
-  kernel regression; epsilon is not used by the fit.
-* neural regression: one tanh hidden layer trained with Adam on full-batch
-  gradients; each epoch's gradient is a sum over partitions (``mapInPandas``).
+The kernel and neural families are in ``capsight.operators.regressors``.
 """
 
 from __future__ import annotations
 
-import math
+import functools
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -244,11 +238,44 @@ class Scaler:
         return expr * self.span[c] + self.lo[c]
 
 
-# --- fitted linear models ------------------------------------------------------------------
+# --- predictions of every family -----------------------------------------------------------
+
+HIDDEN = 16  # units of the neural family's layer
+
+
+@functools.cache
+def _waves(p: int, dim: int = 100, gamma: float = 2.0, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Frequencies and phases of random Fourier features of the RBF kernel ``exp(-gamma |a - b|^2)``."""
+    rng = np.random.default_rng(seed)
+    return rng.normal(0.0, np.sqrt(2.0 * gamma), (p, dim)), rng.uniform(0.0, 2.0 * np.pi, dim)
+
+
+def kernel_features(x: np.ndarray) -> np.ndarray:
+    w, b = _waves(x.shape[1])
+    return np.hstack([np.ones((len(x), 1)), np.sqrt(2.0 / len(b)) * np.cos(x @ w + b)])
+
+
+def layers(weights: np.ndarray, p: int) -> list[np.ndarray]:
+    """Views of a network's flat weights: input weights, hidden biases, output weights, output bias."""
+    a, b = p * HIDDEN, p * HIDDEN + HIDDEN
+    return [weights[:a].reshape(p, HIDDEN), weights[a:b], weights[b: b + HIDDEN], weights[b + HIDDEN:]]
+
+
+def predict_scaled(algorithm: str, weights: np.ndarray, x: np.ndarray) -> np.ndarray:
+    """Scaled predictions of a fitted family for scaled feature rows."""
+    if algorithm == "kernel":
+        return kernel_features(x) @ weights
+    if algorithm == "neural":
+        w1, b1, w2, b2 = layers(weights, x.shape[1])
+        return np.tanh(x @ w1 + b1) @ w2 + b2
+    return weights[0] + x @ weights[1:]
+
+
+# --- fitted models -------------------------------------------------------------------------
 
 
 @dataclass
-class LinearModel:
+class Model:
     algorithm: str
     target: str
     beta: np.ndarray  # intercept first, in scaled units
@@ -257,12 +284,26 @@ class LinearModel:
     y_column: str = ""
 
     def predict(self, inputs: dict[str, Column]) -> Column:
-        """Prediction in target units from feature expressions (scaled with the stored scaler)."""
+        """Prediction in target units from feature expressions (scaled with the stored scaler); NULL without a feature."""
+        if self.algorithm in ("kernel", "neural"):
+            return self.scaler.inverse(self.y_column, self._predict_rows([self.scaler.column(f, inputs[f]) for f in self.features]))
         s = F.lit(float(self.beta[0]))
         for i, f in enumerate(self.features):
             s = s + F.lit(float(self.beta[i + 1])) * self.scaler.column(f, inputs[f])
         return self.scaler.inverse(self.y_column, s)
 
+    def _predict_rows(self, scaled: list[Column]) -> Column:
+        algorithm, weights = self.algorithm, np.asarray(self.beta)
+
+        @F.pandas_udf("double")
+        def predict(*x: pd.Series) -> pd.Series:
+            return pd.Series(predict_scaled(algorithm, weights, np.column_stack([c.to_numpy(dtype=float) for c in x])))
+
+        present = F.lit(True)
+        for c in scaled:
+            present = present & c.isNotNull()
+        return F.when(present, predict(*scaled))
+
     def to_row(self) -> dict:
         return {
             "algorithm": self.algorithm,
@@ -275,10 +316,10 @@ class LinearModel:
         }
 
     @staticmethod
-    def from_row(r) -> "LinearModel":
+    def from_row(r) -> "Model":
         cols = list(r["features"]) + [r["y_column"]]
         sc = Scaler(dict(zip(cols, r["scaler_min"])), dict(zip(cols, r["scaler_span"])))
-        return LinearModel(r["algorithm"], r["target"], np.array(r["coefficients"]), sc, list(r["features"]), r["y_column"])
+        return Model(r["algorithm"], r["target"], np.array(r["coefficients"]), sc, list(r["features"]), r["y_column"])
 
 
 def metrics(m: Moments, beta: np.ndarray, y_span: float) -> tuple[float | None, float | None]:
@@ -290,75 +331,3 @@ def metrics(m: Moments, beta: np.ndarray, y_span: float) -> tuple[float | None,
     mse = float(sse / m.n * y_span * y_span)
     r2 = None if m.n < 2 or sst <= 0 else float(1.0 - sse / sst)
     return mse, r2
-
-
-# --- random Fourier features ---------------------------------------------------------------
-
-
-def rff_params(p: int, dim: int = 100, gamma: float = 2.0, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
-    rng = np.random.default_rng(seed)
-    w = rng.normal(0.0, math.sqrt(2.0 * gamma), size=(p, dim))
-    b = rng.uniform(0.0, 2.0 * math.pi, size=dim)
-    return w, b
-
-
-def rff(x: np.ndarray, w: np.ndarray, b: np.ndarray) -> np.ndarray:
-    return math.sqrt(2.0 / w.shape[1]) * np.cos(x @ w + b)
-
-
-def feature_gram_partitions(rows: DataFrame, xcols: list[str], ycols: list[str], w: np.ndarray, b: np.ndarray) -> DataFrame:
-    """Per partition, the Gram of [1, z(x)] and its products with every target, as (k, value) rows.
-
-    Summing by k over all partitions gives the full statistics (additive)."""
-    d = w.shape[1] + 1
-    nt = len(ycols)
-
-    def part(it):
-        g = np.zeros((nt, d, d))
-        gy = np.zeros((nt, d))
-        yy = np.zeros(nt)
-        n = np.zeros(nt)
-        for pdf in it:
-            x = pdf[xcols].to_numpy(dtype=float)
-            z = np.hstack([np.ones((len(x), 1)), rff(x, w, b)])
-            for t, yc in enumerate(ycols):
-                y = pdf[yc].to_numpy(dtype=float)
-                ok = ~np.isnan(y)
-                zo = z[ok]
-                g[t] += zo.T @ zo
-                gy[t] += zo.T @ y[ok]
-                yy[t] += float(y[ok] @ y[ok])
-                n[t] += ok.sum()
-        flat = np.concatenate([g.ravel(), gy.ravel(), yy, n])
-        yield pd.DataFrame({"k": np.arange(len(flat), dtype=np.int64), "v": flat})
-
-    return rows.select(*xcols, *ycols).mapInPandas(part, "k long, v double")
-
-
-# --- one-hidden-layer network --------------------------------------------------------------
-
-
-def mlp_gradient_sums(rows: DataFrame, xcols: list[str], ycol: str, params: list[np.ndarray]) -> np.ndarray:
-    """Sum over all rows of the squared-loss gradient of a tanh network, computed per partition."""
-    w1, b1, w2, b2 = params
-    sizes = [a.size for a in params]
-
-    def part(it):
-        acc = np.zeros(sum(sizes) + 2)
-        for pdf in it:
-            x = pdf[xcols].to_numpy(dtype=float)
-            y = pdf[ycol].to_numpy(dtype=float)
-            h = np.tanh(x @ w1 + b1)
-            out = h @ w2 + b2
-            err = out - y
-            g_w2 = h.T @ err
-            g_b2 = np.array([err.sum()])
-            dh = np.outer(err, w2) * (1 - h * h)
-            g_w1 = x.T @ dh
-            g_b1 = dh.sum(axis=0)
-            acc += np.concatenate([g_w1.ravel(), g_b1, g_w2.ravel(), g_b2, [0.5 * float(err @ err), len(y)]])
-        yield pd.DataFrame({"k": np.arange(len(acc), dtype=np.int64), "v": acc})
-
-    sums = rows.select(*xcols, ycol).mapInPandas(part, "k long, v double").groupBy("k").agg(F.sum("v").alias("v"))
-    got = {r["k"]: r["v"] for r in sums.collect()}
-    return np.array([got.get(i, 0.0) for i in range(sum(sizes) + 2)])

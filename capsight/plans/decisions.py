@@ -127,15 +127,20 @@ def topsis_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def _with_candidate(best: DataFrame, rows: DataFrame, fields: list[str]) -> DataFrame:
-    return best.join(rows.select("status_id", "idx", *fields), ["status_id", "idx"], "inner")
+SETTING = ("cpu", "memory", "pods")
+PREDICTED = ("pred_response_ms", "pred_cpu_pct", "pred_memory_pct")
+
+
+def best_settings(candidates: DataFrame, keep: tuple[str, ...] = SETTING + PREDICTED) -> DataFrame:
+    """Per poll the candidate closest to the ideal under default weights, with its ``keep`` columns."""
+    ranked = dc.topsis(candidates, {"default": WEIGHT_PRESETS["default"]}, keep=keep)
+    return dc.pick_best(ranked, "closeness").withColumn("idx", F.col("idx").cast("int"))
 
 
 def best_alternative(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per poll and weight preset, the candidate with the highest closeness."""
-    rows = _scored_rows(spark, base_dir)
-    best = dc.pick_best(dc.topsis(rows), "closeness")
-    return _with_candidate(best, rows, ["cpu", "memory", "pods"]).select(
+    best = dc.pick_best(dc.topsis(_scored_rows(spark, base_dir)), "closeness")
+    return best.select(
         "status_id", "preset", F.col("idx").cast("int").alias("idx"), "cpu", "memory", "pods", "closeness"
     )
 
@@ -148,18 +153,13 @@ def best_parameters_hpa(spark: SparkSession, base_dir: str) -> DataFrame:
 def best_parameters_hpa_from(status: DataFrame, requests_dim: DataFrame) -> DataFrame:
     """Best setting with its predictions per unhealthy poll of ``status`` (default weights)."""
     rows = dc.candidate_rows(predicted_polls(status, requests_dim), "scored")
-    best = dc.pick_best(dc.topsis(rows, {"default": WEIGHT_PRESETS["default"]}), "closeness")
-    fields = ["cpu", "memory", "pods", "pred_response_ms", "pred_cpu_pct", "pred_memory_pct"]
-    return _with_candidate(best, rows, fields).select("status_id", *fields)
+    return best_settings(rows).select("status_id", *SETTING, *PREDICTED)
 
 
 def weighted_sum_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alternative ranking by weighted sum of sum-normalised criteria, with the winner flagged."""
     scores = dc.weighted_sum(_scored_rows(spark, base_dir))
-    best = dc.pick_best(scores, "score").select("status_id", "preset", F.col("idx").alias("_best_idx"))
-    return scores.join(best, ["status_id", "preset"], "inner").select(
-        "status_id", "preset", F.col("idx").cast("int").alias("idx"), "score", (F.col("idx") == F.col("_best_idx")).alias("best")
-    )
+    return dc.flag_best(scores, "score").select("status_id", "preset", F.col("idx").cast("int").alias("idx"), "score", "best")
 
 
 def non_scalable_override(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -219,10 +219,7 @@ def bias_correct_validate(spark: SparkSession, base_dir: str) -> DataFrame:
 def best_parameters_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best bias-corrected nearby setting per unhealthy poll (default weights)."""
     rows = dc.candidate_rows(_bias_corrected(_status(spark, base_dir), _requests(spark, base_dir)), "valid")
-    best = dc.pick_best(dc.topsis(rows, {"default": WEIGHT_PRESETS["default"]}), "closeness")
-    return _with_candidate(best, rows, ["cpu", "memory", "pods"]).select(
-        "status_id", F.col("idx").cast("int").alias("idx"), "cpu", "memory", "pods", "closeness"
-    )
+    return best_settings(rows, SETTING).select("status_id", "idx", *SETTING, "closeness")
 
 
 def scaling_round(spark: SparkSession, base_dir: str) -> DataFrame:

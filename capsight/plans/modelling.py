@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import itertools
 import logging
+import os
 
 import numpy as np
 import pandas as pd
@@ -17,9 +18,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from capsight.operators import models as md
+from capsight.operators import regressors as rg
 from capsight.operators import wrangle as wr
 from capsight.plans.datasets import training_dataset
-from capsight.plans.decisions import _requests, _status, clamped_polls
+from capsight.plans.decisions import PREDICTED, SETTING, _requests, _status, best_settings, clamped_polls
 from capsight.session import checkpoint_dir, path_exists, scratch_path
 from capsight.sources.tables import Tables
 
@@ -38,7 +40,7 @@ def dataset_rows(spark: SparkSession, base_dir: str, seed: int = 1) -> DataFrame
     t = Tables(spark, base_dir)
     runs = t.test_runs.where(F.col("kind") == "dataset")
     rows = training_dataset(t.derived_metrics, t.telemetry_samples, t.experiment_grid, runs)
-    return rows.withColumn("split", md.split_column(KEYS, seed))
+    return rows.select(*KEYS, md.split_column(KEYS, seed).alias("split"), *md.FEATURES, *Y_COLUMNS)
 
 
 def checkpointed_rows(spark: SparkSession, base_dir: str, seed: int = 1) -> DataFrame:
@@ -88,8 +90,10 @@ def minmax_scale(spark: SparkSession, base_dir: str) -> DataFrame:
 # --- linear fits from sufficient statistics ------------------------------------------------
 
 
-def fit_linear(rows: DataFrame, algorithm: str = "bayesian_ridge", params: dict | None = None) -> list[tuple[md.LinearModel, dict]]:
+def fit_linear(rows: DataFrame, algorithm: str = "bayesian_ridge", params: dict | None = None) -> list[tuple[md.Model, dict]]:
     """Fit one linear model per target from one aggregate pass (train and test statistics together)."""
+    if algorithm not in ("least_squares", "bayesian_ridge"):
+        raise ValueError(f"{algorithm!r} is not a linear model; choose least_squares or bayesian_ridge")
     cols = md.FEATURES + Y_COLUMNS
     stats = rows.groupBy("split").agg(*md.scaler_aggs(cols), *md.moment_aggs(md.FEATURES, Y_COLUMNS)).collect()
     by_split = {r["split"]: r.asDict() for r in stats}
@@ -108,13 +112,13 @@ def fit_linear(rows: DataFrame, algorithm: str = "bayesian_ridge", params: dict
             beta = md.fit_bayesian_ridge(m_tr, **(params or md.BAYES_PRIORS))
         tr_mse, tr_r2 = md.metrics(m_tr, beta, scaler.span[ycol])
         te_mse, te_r2 = md.metrics(m_te, beta, scaler.span[ycol])
-        model = md.LinearModel(algorithm, target, beta, scaler, list(md.FEATURES), ycol)
+        model = md.Model(algorithm, target, beta, scaler, list(md.FEATURES), ycol)
         out.append((model, dict(n_train=int(m_tr.n), n_test=int(m_te.n), train_mse=tr_mse, train_r2=tr_r2,
                                 test_mse=te_mse, test_r2=te_r2)))
     return out
 
 
-def _results(spark: SparkSession, fitted: list[tuple[md.LinearModel, dict]]) -> DataFrame:
+def _results(spark: SparkSession, fitted: list[tuple[md.Model, dict]]) -> DataFrame:
     rows = [
         (m.algorithm, m.target, s["n_train"], s["n_test"], [float(b) for b in m.beta], s["train_mse"], s["train_r2"],
          s["test_mse"], s["test_r2"])
@@ -133,140 +137,172 @@ def bayesian_ridge_fit(spark: SparkSession, base_dir: str) -> DataFrame:
     return _results(spark, fit_linear(dataset_rows(spark, base_dir), "bayesian_ridge"))
 
 
-# --- kernel regression ---------------------------------------------------------------------
+# --- stored split, bounds and model families ---------------------------------------------------
 
+STORED_COLUMNS = ["cpu_limit", "memory_limit", "pods", "rps", "value"]
+SPLIT_SCHEMA = (
+    "target string, split string, run_id string, iteration int, cpu_limit int, memory_limit int, pods int, rps double, "
+    "value double, scaled array<double>"
+)
+BOUNDS_SCHEMA = "target string, column_name string, min_value double, max_value double"
 
-def kernel_regression_fit(
-    spark: SparkSession, base_dir: str, c: float = 2.0, gamma: float = 2.0, dim: int = 100, seed: int = 1
-) -> DataFrame:
-    """RBF kernel regression per target via random Fourier features and a ridge fit (penalty 1 / (2C)).
 
-    The feature Gram is summed per partition and then across partitions; only the
-    (dim + 1)^2 sums reach the driver.
-    """
-    rows = checkpointed_rows(spark, base_dir)
-    scaler = _scaler(rows, md.FEATURES + Y_COLUMNS)
-    xcols = [f"_x{i}" for i in range(len(md.FEATURES))]
-    ycols = [f"_y{i}" for i in range(len(Y_COLUMNS))]
-    x_ok = F.lit(True)
-    for f in md.FEATURES:
-        x_ok = x_ok & F.col(f).isNotNull()
-    scaled = rows.where(x_ok).select(
-        "split",
-        *[scaler.column(f).alias(x) for f, x in zip(md.FEATURES, xcols)],
-        *[scaler.column(y).alias(yc) for y, yc in zip(Y_COLUMNS, ycols)],
+def split_rows(derived: DataFrame, grid: DataFrame, runs: DataFrame) -> DataFrame:
+    """One row per target and iteration of the dataset runs: setting, observed load, value and train or test."""
+    runs = runs.where(F.col("kind") == "dataset")
+    own = runs.select("run_id", wr.dash_token(F.col("deployment"), 1).alias("workload"))
+    means = wr.mean_per_iteration_workload(derived.join(own.select("run_id"), "run_id", "left_semi"), runs)
+    targets = F.array(*[F.struct(F.lit(t).alias("target"), F.col(t).alias("value")) for t in md.TARGETS])
+    measured = means.join(own, ["run_id", "workload"]).select(
+        "run_id", "iteration", md.split_column(KEYS, 1).alias("split"), "rps", targets.alias("_targets")
     )
-    w, b = md.rff_params(len(xcols), dim, gamma, seed)
-    d = dim + 1
-    results = []
-    stats = {}
-    for split in ("train", "test"):
-        part = md.feature_gram_partitions(scaled.where(F.col("split") == split), xcols, ycols, w, b)
-        sums = part.groupBy("k").agg(F.sum("v").alias("v")).collect()
-        nt = len(ycols)
-        flat = np.zeros(nt * d * d + nt * d + 2 * nt)
-        for r in sums:
-            flat[r["k"]] = r["v"]
-        g = flat[: nt * d * d].reshape(nt, d, d)
-        gy = flat[nt * d * d: nt * d * d + nt * d].reshape(nt, d)
-        yy = flat[nt * d * d + nt * d: nt * d * d + nt * d + nt]
-        n = flat[nt * d * d + nt * d + nt:]
-        stats[split] = (g, gy, yy, n)
-    g, gy, yy, n = stats["train"]
-    reg = np.eye(d) / (2.0 * c)
-    reg[0, 0] = 0.0
-    for t, (target, ycol) in enumerate(md.TARGETS.items()):
-        beta = np.linalg.solve(g[t] + reg, gy[t])
-        row = ["kernel_rff", target, int(n[t]), int(stats["test"][3][t]), [float(x) for x in beta]]
-        for split in ("train", "test"):
-            gs, gys, yys, ns = stats[split]
-            m = md.Moments(ns[t], gs[t], gys[t], yys[t])
-            mse, r2 = md.metrics(m, beta, scaler.span[ycol])
-            row += [mse, r2]
-        results.append(tuple(row))
-    return spark.createDataFrame(results, RESULT_SCHEMA)
-
-
-# --- neural regression ---------------------------------------------------------------------
-
-
-def neural_regression_fit(
-    spark: SparkSession,
-    base_dir: str,
-    hidden: int = 16,
-    alpha: float = 0.49,
-    learning_rate: float = 0.001,
-    tol: float = 2.8284271247461903,
-    patience: int = 10,
-    max_epochs: int = 200,
-    seed: int = 1,
-) -> DataFrame:
-    """One tanh hidden layer per target, trained with Adam on full-batch gradients summed by Spark.
-
-    Training stops when the loss has not improved by more than ``tol`` for
-    ``patience`` epochs (or at ``max_epochs``). The scaled training rows are cached
-    because every epoch reads them.
-    """
-    rows = checkpointed_rows(spark, base_dir)
-    scaler = _scaler(rows, md.FEATURES + Y_COLUMNS)
-    xcols = [f"_x{i}" for i in range(len(md.FEATURES))]
+    settings = wr.variation_for_runs(grid, runs).select(
+        "run_id", "iteration", F.col("cpu").alias("cpu_limit"), F.col("memory").alias("memory_limit"), "pods"
+    )
+    rows = measured.join(settings, ["run_id", "iteration"])
+    return rows.select(*[c for c in rows.columns if c != "_targets"], F.inline("_targets")).dropna(subset=STORED_COLUMNS)
+
+
+def training_bounds(rows: DataFrame) -> DataFrame:
+    """Smallest and largest feature and target values over each target's training rows."""
+    columns = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("v")) for c in STORED_COLUMNS])
+    values = rows.where("split = 'train'").select("target", F.inline(columns))
+    return values.groupBy("target", "column_name").agg(F.min("v").alias("min_value"), F.max("v").alias("max_value"))
+
+
+def write_split_store(spark: SparkSession, base_dir: str, store: str) -> None:
+    """Write ``rows`` (by target and split, scaled) and ``scalers`` (the bounds) below ``store``."""
+    t = Tables(spark, base_dir)
+    checkpoint_dir(spark)
+    rows = split_rows(t.derived_metrics, t.experiment_grid, t.test_runs).checkpoint()
+    training_bounds(rows).write.parquet(os.path.join(store, "scalers"))
+    # At most five bounds for each of the three targets: safe to broadcast.
+    bounds = read_bounds(spark, store).groupBy("target").agg(
+        F.map_from_entries(F.collect_list(F.struct("column_name", F.struct("min_value", "max_value")))).alias("_b")
+    )
+
+    def scaled(c: str):
+        lo, hi = F.col("_b")[c]["min_value"], F.col("_b")[c]["max_value"]
+        return (F.col(c).cast("double") - lo) / F.when(hi > lo, hi - lo).otherwise(1.0)
+
+    scaled_rows = rows.join(F.broadcast(bounds), "target", "left").withColumn(
+        "scaled", F.when(F.col("_b").isNotNull(), F.array(*[scaled(c) for c in STORED_COLUMNS]))
+    )
+    scaled_rows.drop("_b").write.partitionBy("target", "split").parquet(os.path.join(store, "rows"))
+
+
+def read_split(spark: SparkSession, store: str) -> DataFrame:
+    columns = [c.split()[0] for c in SPLIT_SCHEMA.split(", ")]
+    return spark.read.schema(SPLIT_SCHEMA).parquet(os.path.join(store, "rows")).select(*columns)
+
+
+def read_bounds(spark: SparkSession, store: str) -> DataFrame:
+    return spark.read.schema(BOUNDS_SCHEMA).parquet(os.path.join(store, "scalers"))
+
+
+def split_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store each target's rows with their 75/25 split, so that later training and scoring use the same rows."""
+    store = scratch_path(spark, "models")
+    write_split_store(spark, base_dir, store)
+    return read_split(spark, store)
+
+
+def scaler_store(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store the bounds that scale each target's features and values next to its fitted models."""
+    store = scratch_path(spark, "models")
+    write_split_store(spark, base_dir, store)
+    store_families(spark, store, {"least_squares": rg.fit_family(read_split(spark, store), "least_squares")})
+    return read_bounds(spark, store)
+
+
+def store_families(spark: SparkSession, store: str, fitted: dict[str, dict[str, np.ndarray]]) -> None:
+    """Save fitted weights as models, each with the stored bounds of its target."""
+    bounds = {(r["target"], r["column_name"]): r for r in read_bounds(spark, store).collect()}
+    models = []
+    for algorithm, targets in fitted.items():
+        for target, weights in targets.items():
+            names = [*md.FEATURES, md.TARGETS[target]]
+            known = {n: bounds[target, c] for n, c in zip(names, STORED_COLUMNS)}
+            lo = {n: b["min_value"] for n, b in known.items()}
+            span = {n: (b["max_value"] - b["min_value"]) or 1.0 for n, b in known.items()}
+            models.append(md.Model(algorithm, target, weights, md.Scaler(lo, span), list(md.FEATURES), names[-1]))
+    save_models(spark, models, os.path.join(store, "models"))
+
+
+def _compared(spark: SparkSession, store: str) -> tuple[dict[str, dict[str, np.ndarray]], list[dict]]:
+    """Every family fitted on the stored training rows, and one result per family and target."""
+    rows = read_split(spark, store)
+    fitted = {a: rg.fit_family(rows, a) for a in rg.FAMILIES}
+    scores = {(r["algorithm"], r["target"]): r for r in rg.errors(rows.where("split = 'test'"), fitted).collect()}
+    sizes = {(r["target"], r["split"]): r["count"] for r in rows.groupBy("target", "split").count().collect()}
     results = []
-    for target, ycol in md.TARGETS.items():
-        ok = F.col(ycol).isNotNull()
-        for f in md.FEATURES:
-            ok = ok & F.col(f).isNotNull()
-        data = rows.where(ok).select(
-            "split", *[scaler.column(f).alias(x) for f, x in zip(md.FEATURES, xcols)], scaler.column(ycol).alias("_y")
-        )
-        train = data.where(F.col("split") == "train").cache()
-        rng = np.random.default_rng(seed)
-        p = len(xcols)
-        bound = np.sqrt(6.0 / (p + hidden))
-        params = [rng.uniform(-bound, bound, (p, hidden)), np.zeros(hidden), rng.uniform(-bound, bound, hidden), np.zeros(1)]
-        m_state = [np.zeros_like(a) for a in params]
-        v_state = [np.zeros_like(a) for a in params]
-        best, stall, epochs = np.inf, 0, 0
-        n = 0.0
-        for epoch in range(1, max_epochs + 1):
-            sums = md.mlp_gradient_sums(train, xcols, "_y", params)
-            n = sums[-1]
-            if n == 0:
-                break
-            sizes = [a.size for a in params]
-            grads, off = [], 0
-            for a, size in zip(params, sizes):
-                grads.append(sums[off: off + size].reshape(a.shape) / n)
-                off += size
-            loss = sums[-2] / n + alpha / (2 * n) * (np.sum(params[0] ** 2) + np.sum(params[2] ** 2))
-            grads[0] = grads[0] + alpha / n * params[0]
-            grads[2] = grads[2] + alpha / n * params[2]
-            for i in range(4):
-                m_state[i] = 0.9 * m_state[i] + 0.1 * grads[i]
-                v_state[i] = 0.999 * v_state[i] + 0.001 * grads[i] ** 2
-                mh = m_state[i] / (1 - 0.9 ** epoch)
-                vh = v_state[i] / (1 - 0.999 ** epoch)
-                params[i] = params[i] - learning_rate * mh / (np.sqrt(vh) + 1e-8)
-            epochs = epoch
-            if loss > best - tol:
-                stall += 1
-            else:
-                stall = 0
-            best = min(best, loss)
-            if stall >= patience:
-                break
-        train.unpersist()
-        test_sums = md.mlp_gradient_sums(data.where(F.col("split") == "test"), xcols, "_y", params)
-        train_sums = md.mlp_gradient_sums(data.where(F.col("split") == "train"), xcols, "_y", params)
-        span2 = scaler.span[ycol] ** 2
-
-        def mse(s):
-            return None if s[-1] == 0 else float(2 * s[-2] / s[-1] * span2)
-
-        flat = np.concatenate([a.ravel() for a in params])
-        results.append(("neural_tanh", target, int(train_sums[-1]), int(test_sums[-1]), [float(x) for x in flat],
-                        mse(train_sums), None, mse(test_sums), None))
-        log.info("neural regression for %s stopped after %d epochs", target, epochs)
-    return spark.createDataFrame(results, RESULT_SCHEMA)
+    for target in md.TARGETS:
+        found = []
+        for a in sorted(rg.FAMILIES):
+            s = scores.get((a, target))
+            found.append(dict(
+                algorithm=a, target=target, train_rows=sizes.get((target, "train"), 0), test_rows=sizes.get((target, "test"), 0),
+                mse=s and s["mse"], r2=s and s["r2"], best=False,
+            ))
+        ranked = [f for f in found if f["r2"] is not None]
+        if ranked:
+            max(ranked, key=lambda f: f["r2"])["best"] = True  # the first of equals
+        results += found
+    return fitted, results
+
+
+def compare_models(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Train every model family on the same rows and compare their errors on the rows held out."""
+    store = scratch_path(spark, "models")
+    write_split_store(spark, base_dir, store)
+    schema = "algorithm string, target string, train_rows bigint, test_rows bigint, mse double, r2 double, best boolean"
+    return spark.createDataFrame(_compared(spark, store)[1], schema)
+
+
+def model_scaling_decisions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Best setting of every unhealthy poll, judged by the family that predicts each target best on held-out rows."""
+    store = scratch_path(spark, "models")
+    write_split_store(spark, base_dir, store)
+    fitted, results = _compared(spark, store)
+    store_families(spark, store, fitted)
+    best = {r["target"]: r["algorithm"] for r in results if r["best"]}
+    models = []
+    for target in md.TARGETS:
+        models += load_models(spark, os.path.join(store, "models"), best.get(target, "least_squares"), (target,))
+    return model_decisions(clamped_polls(_status(spark, base_dir), _requests(spark, base_dir)), models)
+
+
+def model_decisions(polls: DataFrame, models: list[md.Model]) -> DataFrame:
+    """The candidate of each poll that is closest to the ideal by the models' predictions (none: NULL)."""
+    rows = score_candidates(polls, models)
+    for c in PREDICTED:
+        if c not in rows.columns:
+            rows = rows.withColumn(c, F.lit(None).cast("double"))
+    return best_settings(rows).select("status_id", *SETTING, *PREDICTED, "closeness")
+
+
+def _family_fit(spark: SparkSession, base_dir: str, algorithm: str) -> DataFrame:
+    store = scratch_path(spark, "models")
+    write_split_store(spark, base_dir, store)
+    rows = read_split(spark, store)
+    fitted = rg.fit_family(rows, algorithm)
+    store_families(spark, store, {algorithm: fitted})
+    weights = spark.createDataFrame([(t, w.tolist()) for t, w in fitted.items()], "target string, coefficients array<double>")
+    scores = rg.errors(rows, {algorithm: fitted}).groupBy("algorithm", "target").agg(*[
+        F.max(F.when(F.col("split") == part, F.col(c))).alias(name)
+        for part in ("train", "test") for c, name in (("n", f"n_{part}"), ("mse", f"{part}_mse"), ("r2", f"{part}_r2"))
+    ])
+    return scores.join(weights, "target")
+
+
+def kernel_regression_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Epsilon-insensitive RBF kernel regression per target, with its errors in scaled units."""
+    return _family_fit(spark, base_dir, "kernel")
+
+
+def neural_regression_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One-hidden-layer tanh network per target, with its errors in scaled units."""
+    return _family_fit(spark, base_dir, "neural")
 
 
 # --- cross-validated search ----------------------------------------------------------------
@@ -342,7 +378,7 @@ def grid_search_cv(spark: SparkSession, base_dir: str, folds: int = 5, grid: dic
     schema = "setting long, " + ", ".join(f"{k} double" for k in names) + ", target string, mean_r2 double, folds int"
     scored = params_df.mapInPandas(score, schema).withColumn("mean_r2", F.nanvl("mean_r2", F.lit(None).cast("double")))
     w = Window.partitionBy("target").orderBy(F.col("mean_r2").desc_nulls_last(), F.col("setting"))
-    return scored.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= 10)
+    return scored.withColumn("rank", F.row_number().over(w))
 
 
 # --- model store ---------------------------------------------------------------------------
@@ -353,13 +389,13 @@ MODEL_SCHEMA = (
 )
 
 
-def save_models(spark: SparkSession, models: list[md.LinearModel], store: str) -> None:
+def save_models(spark: SparkSession, models: list[md.Model], store: str) -> None:
     """Store models (with their scalers) partitioned by algorithm and target; a rerun replaces them."""
     df = spark.createDataFrame([m.to_row() for m in models], MODEL_SCHEMA)
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("algorithm", "target").parquet(store)
 
 
-def load_models(spark: SparkSession, store: str, algorithm: str, targets=tuple(md.TARGETS)) -> list[md.LinearModel]:
+def load_models(spark: SparkSession, store: str, algorithm: str, targets=tuple(md.TARGETS)) -> list[md.Model]:
     """Load the stored models of one algorithm; a missing target is logged and left out."""
     out = []
     if not path_exists(spark, store):
@@ -370,11 +406,11 @@ def load_models(spark: SparkSession, store: str, algorithm: str, targets=tuple(m
         if t not in rows:
             log.error("no stored %s model for target %s; skipped", algorithm, t)
             continue
-        out.append(md.LinearModel.from_row(rows[t].asDict()))
+        out.append(md.Model.from_row(rows[t].asDict()))
     return out
 
 
-def models_frame(spark: SparkSession, models: list[md.LinearModel]) -> DataFrame:
+def models_frame(spark: SparkSession, models: list[md.Model]) -> DataFrame:
     return spark.createDataFrame([m.to_row() for m in models], MODEL_SCHEMA)
 
 
@@ -396,11 +432,11 @@ def model_store(spark: SparkSession, base_dir: str) -> DataFrame:
     for algorithm in ("least_squares", "bayesian_ridge"):
         save_models(spark, [m for m, _ in fit_linear(rows, algorithm)], store)
     loaded = load_models(spark, store, "least_squares") + load_models(spark, store, "bayesian_ridge")
-    load_models(spark, store, "neural_tanh")
+    load_models(spark, store, "neural")
     return models_frame(spark, loaded)
 
 
-def score_candidates(polls: DataFrame, models: list[md.LinearModel]) -> DataFrame:
+def score_candidates(polls: DataFrame, models: list[md.Model]) -> DataFrame:
     """Predictions of every stored target for every candidate setting (a dot product per row)."""
     rows = polls.select("status_id", "rps", F.posexplode("cands").alias("idx", "_c")).select(
         "status_id", F.col("idx").cast("int").alias("idx"), "_c.cpu", "_c.memory", "_c.pods", "rps"

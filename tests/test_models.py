@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from capsight.operators import models as md
+from capsight.operators import regressors as rg
 from capsight.plans import modelling as mj
 
 
@@ -71,6 +73,87 @@ def test_small_grid_search(spark, sf001):
     assert df.count() == 2 * 3
 
 
-def test_neural_fit_runs(spark, sf0001):
-    df = mj.neural_regression_fit(spark, sf0001, max_epochs=15)
-    assert df.count() == 3
+def test_grid_search_keeps_every_setting(spark, sf0001):
+    grid = {"lambda_1": [1.0, 4.0, 1024.0], "lambda_2": [1.0, 2.0, 4.0], "alpha_1": [1.0, 2.0], "alpha_2": [0.1]}
+    assert mj.grid_search_cv(spark, sf0001, grid=grid).count() == 18 * 3
+
+
+def _made_up_rows(spark, n=400):
+    """Rows of a made-up curved target that a straight line cannot follow."""
+    x = np.random.default_rng(3).uniform(0, 1, (n, 4))
+    y = 0.5 + 0.5 * np.sin(5 * x[:, 0]) * x[:, 1]
+    rows = [("cpu", "train" if i % 4 else "test", "r", i, [*map(float, x[i]), float(y[i])]) for i in range(n)]
+    return spark.createDataFrame(rows, "target string, split string, run_id string, iteration int, scaled array<double>")
+
+
+def test_curved_target(spark):
+    rows = _made_up_rows(spark).cache()
+    fitted = {a: rg.fit_family(rows, a) for a in rg.FAMILIES}
+    r2 = {r.algorithm: r.r2 for r in rg.errors(rows.where("split = 'test'"), fitted).collect()}
+    assert min(r2["kernel"], r2["neural"]) > r2["least_squares"] + 0.05, r2
+
+
+def test_shards_use_all_rows(spark, monkeypatch):
+    rows = _made_up_rows(spark).cache()
+    monkeypatch.setattr(rg, "SHARD_ROWS", 100)
+    fitted = {a: rg.fit_family(rows, a) for a in ("kernel", "neural")}
+    r2 = {r.algorithm: r.r2 for r in rg.errors(rows.where("split = 'test'"), fitted).collect()}
+    assert min(r2.values()) > 0.5, r2
+
+
+def test_unknown_algorithm_stops(spark, sf0001):
+    with pytest.raises(ValueError, match="svr"):
+        rg.fit_family(_made_up_rows(spark, 8), "svr")
+    with pytest.raises(ValueError, match="svr"):
+        mj.train_all_targets_to(spark, sf0001, "unused", "svr")
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_split_and_bounds_are_stored(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    rows = mj.split_store(spark, base).toPandas()
+    assert not rows.duplicated(["target", "run_id", "iteration"]).any()
+    expected = {(r.run_id, r.iteration, r.workload): r.split for r in mj.train_test_split(spark, base).collect()}
+    assert {(r.run_id, r.iteration, r.split) for r in rows.itertuples()} <= {(k[0], k[1], v) for k, v in expected.items()}
+    bounds = mj.scaler_store(spark, base).toPandas().set_index(["target", "column_name"])
+    for target, part in rows.groupby("target"):
+        train = part[part.split == "train"]
+        for i, c in enumerate(mj.STORED_COLUMNS):
+            lo, hi = bounds.loc[(target, c)]
+            assert (lo, hi) == (train[c].min(), train[c].max())
+            assert np.allclose(part["scaled"].str[i] * ((hi - lo) or 1.0) + lo, part[c])
+
+
+def test_all_families_are_compared(spark, sf001):
+    got = mj.compare_models(spark, sf001).toPandas()
+    assert len(got) == 12 and got.groupby("target")["train_rows"].nunique().eq(1).all()
+    assert got.groupby("target")["best"].sum().eq(1).all() and (got.r2 <= 1).all()
+    r2 = got.pivot(index="target", columns="algorithm", values="r2")
+    for target, row in r2.iterrows():
+        assert row["least_squares"] <= 0.5 or row.min() > 0, r2.to_string()
+
+
+def test_model_decisions_follow_the_models(spark):
+    # Made-up models: response time falls with pods alone, so the setting with most pods wins.
+    unit = lambda y: md.Scaler({c: 0.0 for c in [*md.FEATURES, y]}, {c: 1.0 for c in [*md.FEATURES, y]})
+    slopes = {"response_time": [900.0, 0, 0, -200.0, 0], "cpu": [50.0, 0, 0, 0, 0], "memory": [50.0, 0, 0, 0, 0]}
+    models = [md.Model("least_squares", t, np.array(b), unit(md.TARGETS[t]), y_column=md.TARGETS[t]) for t, b in slopes.items()]
+    cands = [(i, 400, 400, p) for i, p in enumerate((1, 4, 2))]
+    polls = spark.createDataFrame([(7, 10.0, cands)], "status_id long, rps double, cands array<struct<idx int, cpu int, memory int, pods int>>")
+    row = mj.model_decisions(polls, models).first()
+    assert (row.status_id, row.pods, row.pred_response_ms) == (7, 4, 100.0)
+
+
+def test_stored_network_predicts_the_same(spark, sf0001):
+    store = mj.scratch_path(spark, "models")
+    mj.write_split_store(spark, sf0001, store)
+    rows = mj.read_split(spark, store)
+    fitted = {a: rg.fit_family(rows, a) for a in ("kernel", "neural")}
+    mj.store_families(spark, store, fitted)
+    inputs = dict(zip(md.FEATURES, [F.col(c) for c in mj.STORED_COLUMNS]))
+    for a, weights in fitted.items():
+        (model,) = mj.load_models(spark, store + "/models", a, ("cpu",))
+        part = rows.where("target = 'cpu'").withColumn("guess", model.predict(inputs)).toPandas()
+        x = np.stack(part["scaled"].to_list())[:, :-1]
+        expected = md.predict_scaled(a, weights["cpu"], x) * model.scaler.span["cpu_usage"] + model.scaler.lo["cpu_usage"]
+        assert np.allclose(part["guess"], expected)
