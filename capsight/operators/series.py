@@ -199,7 +199,12 @@ def asof_latest(
 
 
 def sum_of_latest(
-    points: DataFrame, group: list[str], member: str, width_s: float = 60.0, bucket_s: int = BUCKET_SECONDS
+    points: DataFrame,
+    group: list[str],
+    member: str,
+    width_s: float = 60.0,
+    bucket_s: int = BUCKET_SECONDS,
+    also_at: DataFrame | None = None,
 ) -> DataFrame:
     """Per group and distinct sample time t: sum over members of each member's latest value in (t - width, t].
 
@@ -208,12 +213,17 @@ def sum_of_latest(
     the window. The running sum of events (per group and time bucket) at t is the
     answer. ``points`` has group + member + ts + value (NULL values already removed);
     equal times of a member keep the largest value. Bucketing, de-duplication and
-    both windows share one shuffle by (group, bucket).
+    both windows share one shuffle by (group, bucket). ``also_at`` (group + ts) names more
+    times to answer for; the sum is NULL where no member has a value in the window.
     """
     width_us = int(width_s * US)
-    pts = with_buckets(points.select(*group, member, "ts", "value"), width_s, bucket_s)
+    points = points.select(*group, member, "ts", "value", F.lit(1).alias("_n"))
+    if also_at is not None:  # rows that add neither a value nor a member
+        marks = also_at.select(*group, F.lit("\x00").alias(member), "ts", F.lit(0.0).alias("value"), F.lit(0).alias("_n"))
+        points = points.unionByName(marks)
+    pts = with_buckets(points, width_s, bucket_s)
     pts = pts.repartition(*[F.col(k) for k in group], F.col("_bucket"))
-    pts = pts.groupBy(*group, member, "_bucket", "ts", "_us", "_halo").agg(F.max("value").alias("value"))
+    pts = pts.groupBy(*group, member, "_bucket", "ts", "_us", "_halo", "_n").agg(F.max("value").alias("value"))
     seq = Window.partitionBy(*group, member, "_bucket").orderBy("_us")
     pts = pts.withColumns(
         {
@@ -225,12 +235,14 @@ def sum_of_latest(
     replaced = F.col("_prev_us").isNotNull() & (F.col("_us") - F.col("_prev_us") < width_us)
     expires = F.col("_next_us").isNull() | (F.col("_next_us") - F.col("_us") >= width_us)
     events = F.array(
-        F.struct(F.col("_us").alias("t"), (F.col("value") - F.when(replaced, F.col("_prev_v")).otherwise(0.0)).alias("d"), F.lit(True).alias("eval")),
-        F.struct((F.col("_us") + width_us).alias("t"), F.when(expires, -F.col("value")).otherwise(0.0).alias("d"), F.lit(False).alias("eval")),
+        F.struct(F.col("_us").alias("t"), (F.col("value") - F.when(replaced, F.col("_prev_v")).otherwise(0.0)).alias("d"),
+                 F.when(replaced, 0).otherwise(F.col("_n")).alias("dn"), F.lit(True).alias("eval")),
+        F.struct((F.col("_us") + width_us).alias("t"), F.when(expires, -F.col("value")).otherwise(0.0).alias("d"),
+                 F.when(expires, -F.col("_n")).otherwise(0).alias("dn"), F.lit(False).alias("eval")),
     )
     ev = pts.select(*group, "_bucket", "_halo", F.inline(events))
     run = Window.partitionBy(*group, "_bucket").orderBy("t").rangeBetween(Window.unboundedPreceding, 0)
-    ev = ev.withColumn("total", F.sum("d").over(run))
+    ev = ev.withColumn("total", F.when(F.sum("dn").over(run) > 0, F.sum("d").over(run)))
     out = ev.where(F.col("eval") & ~F.col("_halo")).select(*group, F.timestamp_micros("t").alias("ts"), "total")
     return out.distinct()
 

@@ -285,7 +285,8 @@ def training_dataset(derived: DataFrame, samples: DataFrame, grid: DataFrame, ru
     iteration and the load-normalised ratios.
     """
     means = wr.mean_per_iteration_workload(derived, runs)
-    clipped = wr.winsorise(means, "median_latency", ["run_id"]).withColumnsRenamed(
+    winsorised = wr.winsorise(means, "median_latency", ["run_id"])
+    clipped = winsorised.withColumnsRenamed(
         {"cpu": "cpu_usage", "memory": "memory_usage", "rps": "average_rps"}
     )
     variation = wr.variation_for_runs(grid, runs)
@@ -293,7 +294,7 @@ def training_dataset(derived: DataFrame, samples: DataFrame, grid: DataFrame, ru
     throttled = res.groupBy("run_id", "iteration", wr.workload_from_pod(F.col("pod")).alias("workload")).agg(
         F.avg("throttled").alias("cpu_throttled")
     )
-    norm = wr.load_normalise(means, variation)
+    norm = wr.load_normalise(winsorised.withColumn("median_latency", F.col("median_latency_clipped")), variation)
     own = runs.select("run_id", wr.dash_token(F.col("deployment"), 1).alias("workload"))
     j = (
         clipped.join(own, ["run_id", "workload"], "inner")

@@ -81,3 +81,11 @@ def test_bucket_quantile_edges(spark):
     # Total 0 and a missing +Inf bucket give no quantile; rank 4 is reached by the first bucket (0..1].
     assert r[1] is None and r[2] is None and r[4] is None
     assert r[3] == pytest.approx(1.0)
+
+
+def test_sum_of_latest_at_other_times(spark):
+    # One pod, seen at 10 s; asked at 5 s (nothing yet), 40 s (still known) and 70 s (a minute old: gone).
+    at = lambda *t: spark.createDataFrame([("g", float(x)) for x in t], "g string, s double").select("g", F.timestamp_seconds("s").alias("ts"))
+    pts = at(10).withColumns({"pod": F.lit("p"), "value": F.lit(3.0)})
+    got = ts_ops.sum_of_latest(pts, ["g"], "pod", also_at=at(5, 40, 70)).orderBy("ts").collect()
+    assert [r.total for r in got] == [None, 3.0, 3.0, None]
