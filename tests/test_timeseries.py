@@ -89,3 +89,24 @@ def test_sum_of_latest_at_other_times(spark):
     pts = at(10).withColumns({"pod": F.lit("p"), "value": F.lit(3.0)})
     got = ts_ops.sum_of_latest(pts, ["g"], "pod", also_at=at(5, 40, 70)).orderBy("ts").collect()
     assert [r.total for r in got] == [None, 3.0, 3.0, None]
+
+
+def test_derived_rps_and_response_time_of_the_tested_deployment(spark):
+    # Made-up counters: pod a is seen twice in the second step, and shop-db is not under test.
+    from capsight.sources.schemas import SCHEMAS
+
+    points = [("shop-webui", "a", 0, 0), ("shop-webui", "a", 10, 20), ("shop-webui", "a", 15, 35), ("shop-webui", "b", 0, 0),
+              ("shop-webui", "b", 10, 40), ("shop-db", "d", 0, 0), ("shop-db", "d", 10, 900)]
+    rows = []
+    for dep, pod, t, n in points:
+        for metric, v in (("request_total", n), ("response_latency_ms_sum", 50 * n), ("response_latency_ms_count", n)):
+            rows.append((dep, pod, float(t), metric, float(v)))
+    s = spark.createDataFrame(rows, "deployment string, pod string, t double, metric_name string, value double").withColumns({
+        "run_id": F.lit("r"), "iteration": F.lit(1), "ts": F.timestamp_seconds("t"), "namespace": F.lit("shop"), "direction": F.lit("inbound"),
+    })
+    absent = [f for f in SCHEMAS["telemetry_samples"].fields if f.name not in s.columns]
+    s = s.withColumns({f.name: F.lit(None).cast(f.dataType) for f in absent})
+    runs = spark.createDataFrame([("r", "shop", "shop-webui")], "run_id string, namespace string, deployment string")
+    got = {(r.metric, r.timestamp): r.value for r in tj.derive_metrics_from(s, runs).collect()}
+    assert got["rps", 10] == pytest.approx(3.0 + 4.0)
+    assert got["response_time", 10] == pytest.approx(50.0)
