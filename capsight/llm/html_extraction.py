@@ -27,6 +27,7 @@ HOLDERS = frozenset("html body article main section div td".split())
 LEFT_OUT = frozenset("head nav header footer aside form button select iframe dialog title".split())
 LEFT_OUT_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header menu nav navbar navigation newsletter notice popup promo promoted related share sharing sidebar social sponsored subscribe".split())
 CONSTANT_PAGES = 5  # comparisons that a node needs before it can count as template
+TOGETHER = 100  # pages of a large host that are aligned in one group
 MOST_TEXT = 0.6  # share of a host's varying text that its main element holds
 
 
@@ -101,38 +102,68 @@ def matched(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
 
 
 def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Compare each page with the one before it of the same host; sum the votes of a batch by host and place."""
-    last: dict[str, Node] = {}
-    for batch in batches:
-        seen: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
-        for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
-            tree = parse(page.as_py())
-            same = {id(x) for x, y in matched(tree, last[host])[1] if x.text().split() == y.text().split()} if host in last else set()
-            if len(last) > 2000:
-                last.clear()
-            last[host] = tree
-            todo = [tree]
-            while todo:
-                node = todo.pop()
-                size = len("".join(node.text().split()))
-                vote = seen[host, node.place]
-                vote[0] += 1
-                vote[1] += id(node) in same
-                vote[2] += 0 if id(node) in same else size
-                vote[3] = int(node.tag in HOLDERS or not node.tag)
-                todo += [p for p in node.parts if not isinstance(p, str) and not p.out]
+    """Compare each page with the one before it of the same group; sum the votes of a batch by host and place.
+
+    The rows of a group follow each other. Its first page has nothing before it: it only tells where text varies.
+    """
+    seen: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
+
+    def count(host: str, tree: Node, same: set[int], compared: bool) -> None:
+        todo = [tree]
+        while todo:
+            node = todo.pop()
+            vote = seen[host, node.place]
+            vote[0] += compared
+            vote[1] += compared and id(node) in same
+            vote[2] += 0 if id(node) in same else len("".join(node.text().split()))
+            vote[3] = int(node.tag in HOLDERS or not node.tag)
+            todo += [p for p in node.parts if not isinstance(p, str) and not p.out]
+
+    def summed() -> Iterator[pa.RecordBatch]:
         rows = [(h, p, *v) for (h, p), v in seen.items()]
+        seen.clear()
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["host", "place", "nodes", "same", "varying", "holder"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["host", "place", "compared", "same", "varying", "holder"])
+
+    group, last, first = None, None, None
+    for batch in batches:
+        for host, part, page in zip(batch.column("host").to_pylist(), batch.column("part").to_pylist(), batch.column("html")):
+            tree = parse(page.as_py())
+            if group != (host, part):
+                if first:
+                    count(group[0], first, set(), False)
+                group, last, first = (host, part), tree, tree
+                continue
+            pairs = [(id(x), id(y)) for x, y in matched(tree, last)[1] if x.text().split() == y.text().split()]
+            if first:
+                count(host, first, {y for _, y in pairs}, False)
+                first = None
+            count(host, tree, {x for x, _ in pairs}, True)
+            last = tree
+        yield from summed()
+    if first:
+        count(group[0], first, set(), False)
+    yield from summed()
+
+
+def grouped(pages: DataFrame) -> DataFrame:
+    """Bring the pages (host, html) of a host together, those of a large host in groups of about TOGETHER different pages.
+
+    Groups and their order depend on the pages alone, not on how the rows are spread over files.
+    """
+    marked = pages.withColumn("digest", F.xxhash64("html"))
+    large = marked.groupBy("host").agg(F.count_distinct("digest").alias("n")).where(F.col("n") >= 2 * TOGETHER).select("host", F.floor(F.col("n") / TOGETHER).alias("parts"))
+    part = F.coalesce(F.pmod(F.xxhash64("digest"), F.col("parts")), F.lit(0))
+    return marked.join(F.broadcast(large), "host", "left").select("host", part.alias("part"), "digest", "html").repartition("host", "part").sortWithinPartitions("host", "part", "digest")
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
     """One row per host: the place of its main element and the places of constant text."""
-    all_ = pages.mapInArrow(votes, "host string, place string, nodes long, same long, varying long, holder long")
-    places = all_.groupBy("host", "place").agg(F.sum("nodes").alias("nodes"), F.sum("same").alias("same"), F.sum("varying").alias("varying"), F.max("holder").alias("holder"))
+    all_ = grouped(pages).mapInArrow(votes, "host string, place string, compared long, same long, varying long, holder long")
+    places = all_.groupBy("host", "place").agg(F.sum("compared").alias("compared"), F.sum("same").alias("same"), F.sum("varying").alias("varying"), F.max("holder").alias("holder"))
     whole = Window.partitionBy("host")
     main = (F.col("holder") == 1) & (F.col("varying") >= MOST_TEXT * F.max("varying").over(whole))
-    constant = (F.col("same") >= CONSTANT_PAGES) & (F.col("same") >= 0.9 * F.col("nodes"))
+    constant = (F.col("same") >= CONSTANT_PAGES) & (F.col("same") >= 0.9 * F.col("compared"))
     marked = places.withColumn("main", main).withColumn("constant", constant)
     return marked.groupBy(F.col("host").alias("of")).agg(F.max(F.when(F.col("main"), F.struct(F.length("place"), "place"))).alias("m"), F.collect_list(F.when(F.col("constant"), F.col("place"))).alias("constant")).select("of", F.col("m.place").alias("main"), "constant")
 

@@ -25,3 +25,12 @@ def test_constant_nodes_are_template(spark):
     assert got[7].endswith("Title 7 Story 7 is long & new. End 7") and "rights" not in got[7] and "Home" not in got[7]
     assert (got[30], got[31], got[32]) == ("", "Alone", "x < y")
     assert main_text(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
+
+
+def test_pages_of_a_host_meet_from_many_partitions(spark):
+    page = "<body><article><div><p>Read our paper daily</p></div><h2>Title {0}</h2><p>Story {0} of host {1}</p></article>"
+    rows = [(i, f"http://h{i % 12}/x", page.format(i, i % 12)) for i in range(480)] + [(i, "http://large/", page.format(i, "large")) for i in range(480, 900)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    for n in (1, 60):
+        got = {r.page_id: r.text for r in main_text(pages.repartition(n, "page_id")).collect()}
+        assert got == {i: f"Title {i} Story {i} of host {i % 12 if i < 480 else 'large'}" for i in range(900)}
