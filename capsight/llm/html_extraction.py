@@ -6,6 +6,7 @@ element that holds the host's varying text and the constant nodes to leave out o
 """
 
 
+import hashlib
 import html
 import re
 from collections import defaultdict
@@ -26,7 +27,7 @@ EMPTY = frozenset("area base br col embed hr img input link meta source track wb
 HOLDERS = frozenset("html body article main section div td".split())
 LEFT_OUT = frozenset("head nav header footer aside form button select iframe dialog title".split())
 LEFT_OUT_NAMES = frozenset("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies footer header menu nav navbar navigation newsletter notice popup promo promoted related share sharing sidebar social sponsored subscribe".split())
-CONSTANT_PAGES = 5  # comparisons that a node needs before it can count as template
+CONSTANT_PAGES = 5  # comparisons of different pages that must agree on a place before it can count as template
 TOGETHER = 100  # pages of a large host that are aligned in one group
 MOST_TEXT = 0.6  # share of a host's varying text that its main element holds
 
@@ -105,11 +106,12 @@ def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Compare each page with the one before it of the same group; sum the votes of a batch by host and place.
 
     The rows of a group follow each other. Its first page has nothing before it: it only tells where text varies.
+    Pages whose text the group already had are left out: all of a copy is equal, which says nothing about template.
     """
-    seen: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0])
+    seen: dict[tuple[str, str], list[int]] = defaultdict(lambda: [0, 0, 0, 0, 0])
 
     def count(host: str, tree: Node, same: set[int], compared: bool) -> None:
-        todo = [tree]
+        todo, places = [tree], set()
         while todo:
             node = todo.pop()
             vote = seen[host, node.place]
@@ -117,23 +119,31 @@ def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             vote[1] += compared and id(node) in same
             vote[2] += 0 if id(node) in same else len("".join(node.text().split()))
             vote[3] = int(node.tag in HOLDERS or not node.tag)
+            if compared and id(node) in same:
+                places.add(node.place)
             todo += [p for p in node.parts if not isinstance(p, str) and not p.out]
+        for place in places:
+            seen[host, place][4] += 1
 
     def summed() -> Iterator[pa.RecordBatch]:
         rows = [(h, p, *v) for (h, p), v in seen.items()]
         seen.clear()
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["host", "place", "compared", "same", "varying", "holder"])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], names=["host", "place", "compared", "same", "varying", "holder", "pages"])
 
-    group, last, first = None, None, None
+    group, last, first, texts = None, None, None, set()
     for batch in batches:
         for host, part, page in zip(batch.column("host").to_pylist(), batch.column("part").to_pylist(), batch.column("html")):
             tree = parse(page.as_py())
+            text = hashlib.blake2b(" ".join(tree.text().split()).encode("utf-8", "surrogatepass"), digest_size=16).digest()
             if group != (host, part):
                 if first:
                     count(group[0], first, set(), False)
-                group, last, first = (host, part), tree, tree
+                group, last, first, texts = (host, part), tree, tree, {text}
                 continue
+            if text in texts:
+                continue
+            texts.add(text)
             pairs = [(id(x), id(y)) for x, y in matched(tree, last)[1] if x.text().split() == y.text().split()]
             if first:
                 count(host, first, {y for _, y in pairs}, False)
@@ -146,6 +156,18 @@ def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield from summed()
 
 
+def without_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pass on each page of a host once a task, so that a page stored very often doesn't fill one group."""
+    met: set[tuple[str, int]] = set()
+    for batch in batches:
+        keys = list(zip(batch.column("host").to_pylist(), batch.column("digest").to_pylist()))
+        new = []
+        for key in keys:
+            new.append(key not in met)
+            met.add(key)
+        yield batch.filter(pa.array(new, pa.bool_()))
+
+
 def grouped(pages: DataFrame) -> DataFrame:
     """Bring the pages (host, html) of a host together, those of a large host in groups of about TOGETHER different pages.
 
@@ -154,16 +176,17 @@ def grouped(pages: DataFrame) -> DataFrame:
     marked = pages.withColumn("digest", F.xxhash64("html"))
     large = marked.groupBy("host").agg(F.count_distinct("digest").alias("n")).where(F.col("n") >= 2 * TOGETHER).select("host", F.floor(F.col("n") / TOGETHER).alias("parts"))
     part = F.coalesce(F.pmod(F.xxhash64("digest"), F.col("parts")), F.lit(0))
-    return marked.join(F.broadcast(large), "host", "left").select("host", part.alias("part"), "digest", "html").repartition("host", "part").sortWithinPartitions("host", "part", "digest")
+    once = marked.select("host", "digest", "html").mapInArrow(without_copies, "host string, digest long, html string")
+    return once.join(F.broadcast(large), "host", "left").select("host", part.alias("part"), "digest", "html").repartition("host", "part").sortWithinPartitions("host", "part", "digest")
 
 
 def wrappers(pages: DataFrame) -> DataFrame:
     """One row per host: the place of its main element and the places of constant text."""
-    all_ = grouped(pages).mapInArrow(votes, "host string, place string, compared long, same long, varying long, holder long")
-    places = all_.groupBy("host", "place").agg(F.sum("compared").alias("compared"), F.sum("same").alias("same"), F.sum("varying").alias("varying"), F.max("holder").alias("holder"))
+    all_ = grouped(pages).mapInArrow(votes, "host string, place string, compared long, same long, varying long, holder long, pages long")
+    places = all_.groupBy("host", "place").agg(F.sum("compared").alias("compared"), F.sum("same").alias("same"), F.sum("varying").alias("varying"), F.max("holder").alias("holder"), F.sum("pages").alias("pages"))
     whole = Window.partitionBy("host")
     main = (F.col("holder") == 1) & (F.col("varying") >= MOST_TEXT * F.max("varying").over(whole))
-    constant = (F.col("same") >= CONSTANT_PAGES) & (F.col("same") >= 0.9 * F.col("compared"))
+    constant = (F.col("pages") >= CONSTANT_PAGES) & (F.col("same") >= 0.9 * F.col("compared"))
     marked = places.withColumn("main", main).withColumn("constant", constant)
     return marked.groupBy(F.col("host").alias("of")).agg(F.max(F.when(F.col("main"), F.struct(F.length("place"), "place"))).alias("m"), F.collect_list(F.when(F.col("constant"), F.col("place"))).alias("constant")).select("of", F.col("m.place").alias("main"), "constant")
 

@@ -34,3 +34,12 @@ def test_pages_of_a_host_meet_from_many_partitions(spark):
     for n in (1, 60):
         got = {r.page_id: r.text for r in main_text(pages.repartition(n, "page_id")).collect()}
         assert got == {i: f"Title {i} Story {i} of host {i % 12 if i < 480 else 'large'}" for i in range(900)}
+
+
+def test_copies_of_a_page_keep_their_text(spark):
+    page = "<body data-visit={1}><article><h2>Title {0}</h2><p>Story {0}</p><p>By the paper</p></article>"
+    rows = [(i, "http://a.b/x", page.format(1 if i < 190 else i, i % 7)) for i in range(193)] + [(i, "http://once/", page.format(0, i)) for i in range(200, 240)]
+    got = {r.page_id: r.text for r in main_text(spark.createDataFrame(rows, "page_id long, url string, html string").repartition(7)).collect()}
+    for i, text in got.items():
+        n = 0 if i >= 200 else 1 if i < 190 else i
+        assert text == f"Title {n} Story {n} By the paper"
