@@ -2,7 +2,8 @@
 
 A gear rolling hash over the last 32 bytes cuts a text wherever it falls under a bound, so that a text
 inserted before a passage doesn't move the cuts within it. Chunks with equal digests are
-repeats; neighbouring ones are joined, and long enough runs are passages.
+repeats; long enough runs of neighbouring ones are passages. A passage is divided where the place
+at which its text stands first changes, so that every part can be dropped for a text that stays.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from capsight.llm.tables import corpus_table, stored
 
 MEAN_CHUNK = 32  # bytes
 LEAST_WORDS = 20  # of whole repeated chunks; the ends of a passage up to the next cut are not among them
+WINDOW = 32  # bytes that decide on a cut
 PIECE = 1 << 20  # bytes hashed at once
 _random = np.random.default_rng(64)
 GEAR = _random.integers(0, 1 << 32, 256, np.uint32)
@@ -40,7 +42,11 @@ def cuts(data: np.ndarray) -> np.ndarray:
 
 
 def chunks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end, number of words begun and digest of each chunk."""
+    """Start, end, number of words begun and digest of each chunk.
+
+    The digest covers the window before the chunk too: it is the same wherever the chunk's first cut comes from the
+    same text, and a chunk of a few letters doesn't equal others by chance.
+    """
     ends = cuts(data)
     starts = np.r_[0, ends[:-1]].astype(np.int64)
     blank = (data == 32) | (data >= 9) & (data <= 13)
@@ -48,7 +54,10 @@ def chunks(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     words = np.diff(np.r_[0, begun[ends - 1]])
     age = np.arange(len(data)) - np.repeat(starts, ends - starts)
     powers = np.cumprod(np.full(int(age.max(initial=0)) + 1, STEP))
-    digest = np.add.reduceat(BYTE[data] * powers[age], starts) * STEP
+    before = np.zeros(len(starts), np.uint64)
+    for back in range(1, WINDOW + 1):
+        before = before * STEP + np.where(starts >= back, BYTE[data[np.maximum(starts - back, 0)]], np.uint64(0))
+    digest = (np.add.reduceat(BYTE[data] * powers[age], starts) + (before ^ before >> np.uint64(31)) * BYTE[0]) * STEP
     return starts, ends, words, digest ^ digest >> np.uint64(29)
 
 
@@ -77,17 +86,25 @@ def merged(batches: Iterator[pa.RecordBatch], rows: int = 100_000) -> Iterator[p
 def repeated_passages(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``doc_id, start, end, words, first_doc_id, first`` for every repeated passage of ``docs`` (doc_id, text).
 
-    start and end are byte offsets in the UTF-8 text. ``first_doc_id`` is the smallest document that has a chunk of the passage, and ``first``
-    says whether this is it; the others can drop the passage. Documents without repeats, null and empty texts give no rows; other columns are ignored.
+    start and end are byte offsets in the UTF-8 text. All of a row's text stands first, by document and offset, in one piece in
+    ``first_doc_id``; ``first`` says whether this is that place. All other rows can be dropped and every text is still there once.
+    ``least_words`` holds for a whole run of repeated text, which may have several rows. Documents without repeats, null and
+    empty texts give no rows; other columns are ignored.
     """
     cut = stored(docs.select("doc_id", "text").mapInArrow(lambda b: merged(cut_documents(b)), from_arrow_schema(CHUNKS)), "text-chunks")
-    often = cut.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("first_doc_id")).where("n > 1")
-    again = cut.join(often, "digest").select("doc_id", "start", "end", "words", "first_doc_id")
+    often = cut.groupBy("digest").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("digest")
     order = Window.partitionBy("doc_id").orderBy("start", "end")
-    begins = F.when(F.lag("end").over(order) == F.col("start"), 0).otherwise(1)
-    runs = again.withColumn("begins", begins).withColumn("run", F.sum("begins").over(order))
-    spans = runs.groupBy("doc_id", "run").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"), F.min("first_doc_id").alias("first_doc_id"))
-    return spans.where(F.col("words") >= least_words).drop("run").withColumn("first", F.col("first_doc_id").eqNullSafe(F.col("doc_id")))
+    follows = F.lag("end").over(order) == F.col("start")
+    runs = cut.join(often, "digest", "left_semi").withColumn("begins", F.when(follows, 0).otherwise(1)).withColumn("run", F.sum("begins").over(order))
+    long_ = runs.withColumn("all_words", F.sum("words").over(Window.partitionBy("doc_id", "run"))).where(F.col("all_words") >= least_words)
+    again = stored(long_.select(CHUNKS.names), "repeated-chunks")
+    firsts = again.groupBy("digest").agg(F.count(F.lit(1)).alias("n"), F.min(F.struct("doc_id", "start")).alias("at")).where("n > 1")
+    placed = again.join(firsts, "digest").select("doc_id", "start", "end", "words", F.col("at.doc_id").alias("first_doc_id"), (F.col("at.start") - F.col("start")).alias("shift"))
+    goes_on = follows & F.lag("first_doc_id").over(order).eqNullSafe(F.col("first_doc_id")) & (F.lag("shift").over(order) == F.col("shift"))
+    parts = placed.withColumn("begins", F.when(goes_on, 0).otherwise(1)).withColumn("part", F.sum("begins").over(order))
+    spans = parts.groupBy("doc_id", "part").agg(F.min("start").alias("start"), F.max("end").alias("end"), F.sum("words").alias("words"), F.min("first_doc_id").alias("first_doc_id"), F.min("shift").alias("shift"))
+    first = F.col("first_doc_id").eqNullSafe(F.col("doc_id")) & (F.col("shift") == 0)
+    return spans.withColumn("first", first).drop("part", "shift")
 
 
 def document_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,6 +25,23 @@ def test_planted_passages(spark):
     assert repeated_passages(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_every_text_stays_once(spark):
+    rng = random.Random(5)
+    prose = lambda n: " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 9))) for _ in range(n))
+    a, b, c = prose(150), prose(150), prose(150)
+    docs = {3: f"{a} {prose(9)}", 10: f"{prose(20)} {a} {b}", 20: f"{prose(30)} {a} {b}", 30: f"{c} {prose(40)} {c} {prose(5)} {c}"}
+    left = {i: t.encode() for i, t in docs.items()}
+    for r in sorted(repeated_passages(spark.createDataFrame(list(docs.items()), "doc_id long, text string")).collect(), key=lambda r: -r.start):
+        passage = docs[r.doc_id].encode()[r.start : r.end]
+        assert passage in docs[r.first_doc_id].encode()
+        if not r.first:
+            left[r.doc_id] = left[r.doc_id][: r.start] + left[r.doc_id][r.end :]
+    kept = b"\n".join(left.values()).decode()
+    for text in (a, b, c):
+        middle = text.split()[40:-40]
+        assert all(kept.count(f" {x} {y} {z} ") == 1 for x, y, z in zip(middle, middle[1:], middle[2:]))
+
+
 def test_chunks_cover_a_text_and_follow_its_content():
     data = np.random.default_rng(3).integers(97, 123, 5000).astype(np.uint8)
     start, end, _, digest = chunks(data)
