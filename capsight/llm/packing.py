@@ -10,6 +10,7 @@ and gives every number its place.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -32,20 +33,20 @@ PIECES = pa.schema([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.
 
 
 @lru_cache(maxsize=2)
-def encoder(ranks: bytes) -> tiktoken.Encoding:
+def encoder(ranks: bytes, added: tuple[tuple[str, int], ...]) -> tiktoken.Encoding:
     table = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=table, special_tokens={})
+    return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=table, special_tokens=dict(added))
 
 
-def token_pieces(ranks: bytes, size: int):
+def token_pieces(ranks: bytes, added: tuple[tuple[str, int], ...], size: int):
     """Map documents (doc_id, text) to their token pieces; all but the first have ``size`` tokens."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = encoder(ranks).encode_to_numpy
+        encode = encoder(ranks, added).encode_to_numpy
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                ids = np.append(encode(text.as_py() or "", disallowed_special=()), END).astype("<u4")
+                ids = np.append(encode(text.as_py() or "", allowed_special="all"), END).astype("<u4")
                 first = (len(ids) - 1) % size + 1
                 cuts = [0, *range(first, len(ids) + 1, size)]
                 rows += [(doc_id, k, a, b - a, zlib.crc32(ids[a:b].tobytes())) for k, (a, b) in enumerate(zip(cuts[:-1], cuts[1:]))]
@@ -130,12 +131,16 @@ def packed(docs: DataFrame, size: int = 1024, ranks_file: str | None = None) ->
 
     A document is its byte-level BPE ids and a closing id; null counts as empty text. Only documents longer than a
     sequence are cut, and only their first piece may be shorter than one. Sequences hold pieces without gaps
-    from 0. ``ranks_file`` is the vocabulary's rank file, by default in the folder TOKENIZER_DIR; it is read on the
+    from 0. ``ranks_file`` is the vocabulary's rank file, by default in the folder TOKENIZER_DIR; the JSON file of the same name
+    beside it names the tokens added to the vocabulary, which have one id wherever a text holds them. Both are read on the
     driver and sent to the tasks. No documents give no rows; other columns are ignored.
     """
-    with open(ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS), "rb") as f:
+    ranks_file = ranks_file or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
+    with open(ranks_file, "rb") as f:
         ranks = f.read()
-    pieces = stored(docs.select("doc_id", "text").mapInArrow(token_pieces(ranks, size), from_arrow_schema(PIECES)), "token-pieces")
+    with open(f"{os.path.splitext(ranks_file)[0]}.json", encoding="utf-8") as f:
+        added = tuple((t["content"], t["id"]) for t in json.load(f)["added_tokens"])
+    pieces = stored(docs.select("doc_id", "text").mapInArrow(token_pieces(ranks, added, size), from_arrow_schema(PIECES)), "token-pieces")
     counts = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}  # at most ``size`` rows
     salts = -(-max(counts.values(), default=1) // SALT_ROWS)
     salted = pieces.withColumn("salt", F.pmod(F.xxhash64("doc_id", "piece", "ids_crc32"), F.lit(salts)))

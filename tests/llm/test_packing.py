@@ -61,8 +61,7 @@ def test_sample_documents(spark, sf001):
 def test_odd_texts(spark):
     docs = [(1, None), (2, ""), (3, " \n\n  x's <|endoftext|> ÄÖ　漢字 12"), (4, "word " * 60_000), (5, "a" * 50_000), (6, " " * 50_000), (7, "word"), (8, "word")]
     df = spark.createDataFrame([(*d, 0, 0) for d in docs], "doc_id long, text string, length int, salt int")
-    rows = packed(df.where("doc_id != 3")).count()
+    rows = packed(df).count()
     assert rows > 60
-    check(packed(df.where("doc_id != 3"), size=64), [d for d in docs if d[0] != 3], 64)
-    assert packed(df.where("doc_id = 3")).first().length > 10
+    check(packed(df, size=64), docs, 64)
     assert packed(df.limit(0)).count() == 0
