@@ -14,6 +14,12 @@ from capsight.llm import exact_dedup, mixing, ngram_join, packing, quality
 from capsight.llm.tables import corpus_table, stored
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """Add ``_key``: the document's id or, without one, a number made from its text that is larger than usual ids."""
+    own = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
+    return docs.withColumn("_key", F.coalesce("doc_id", own))
+
+
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the grading model, fitted on the folder's labels, finds toxic or poor."""
     model = quality.fit_grades(docs, corpus_table(spark, folder, "labels"))
@@ -22,22 +28,27 @@ def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents with equal text only the one with the largest id stays, once."""
-    kept = exact_dedup.exact_duplicates(docs).where("kept").select("doc_id", "digest").distinct()
+    kept = exact_dedup.exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct()
     keys = ["doc_id", "digest"]
     named = docs.withColumn("digest", exact_dedup.sha256_hex(F.coalesce("text", F.lit(""))))
-    return named.join(kept, keys, "left_semi").dropDuplicates(keys).select(docs.columns)
+    same = (F.col("digest") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id"))
+    return named.join(kept, same, "left_semi").dropDuplicates(keys).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents linked by shared word sequences only the one with the smallest id stays."""
-    kept = ngram_join.similarity_groups(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    named = numbered(docs)
+    groups = ngram_join.similarity_groups(named.withColumn("doc_id", F.col("_key")))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
+    return named.join(kept, "_key", "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each source's share; a document that is taken twice has two rows."""
-    copies = mixing.mixed_sources(docs).where("copies > 0").groupBy("doc_id").agg(F.max("copies").alias("_copies"))
-    return docs.join(copies, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    named = numbered(docs)
+    mixed = mixing.mixed_sources(named.withColumn("doc_id", F.col("_key"))).where("copies > 0")
+    copies = mixed.groupBy(F.col("doc_id").alias("_key")).agg(F.max("copies").alias("_copies"))
+    return named.join(copies, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

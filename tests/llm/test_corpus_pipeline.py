@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import random
+
 import corpus_pipeline
 
 
@@ -20,3 +22,15 @@ def test_stages_on_sample_documents(spark, sf0001):
 def test_run_on_odd_documents(spark, odd):
     out = corpus_pipeline.run(spark, odd)
     assert out.groupBy("sequence_id").sum("length").agg({"sum(length)": "max"}).first()[0] <= 1024
+
+
+def test_documents_without_id_stay(spark, sf0001):
+    rng = random.Random(6)
+    texts = [" ".join(str(rng.randrange(10**6)) for _ in range(80)) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]), (None, f"{texts[2]} end"), (7, texts[3]), (None, texts[3]), (8, texts[4]), (None, f"{texts[4]} end"), (9, texts[5])]
+    docs = spark.createDataFrame([(*r, "web") for r in rows], "doc_id long, text string, source string")
+    for stage in (corpus_pipeline.drop_copies, corpus_pipeline.drop_near_copies, corpus_pipeline.mix_sources):
+        docs = corpus_pipeline.stored(stage(spark, docs, sf0001), "test-stage")
+    got = {(r.doc_id, r.text.removesuffix(" end")) for r in docs.collect()}
+    assert got == {(None, texts[0]), (None, texts[1]), (None, texts[2]), (7, texts[3]), (8, texts[4]), (9, texts[5])}
+    assert docs.select("text").distinct().count() == 6
