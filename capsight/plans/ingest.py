@@ -7,10 +7,14 @@ folder of the cluster); ``ingest_to`` variants take an explicit output folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from capsight.functions.columns import dash_token, workload_from_pod
+from capsight.operators.wrangle import variation_for_runs
 from capsight.session import scratch_path
 from capsight.sources import exports as ex
 from capsight.sources import ingest as ig
+from capsight.sources.schemas import DERIVED_METRIC_NAMES
 from capsight.sources.tables import Tables
 
 
@@ -111,7 +115,7 @@ FROM pts
 
 
 def scan_run_files_to(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    return _run(spark, ex.run_file_samples(Tables(spark, base_dir).run_files), out_dir)
+    return ig.write_tagged(ex.run_file_samples(Tables(spark, base_dir).run_files), out_dir, ["file_name", "fields", "reason"])
 
 
 def scan_run_files(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -119,6 +123,45 @@ def scan_run_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return scan_run_files_to(spark, base_dir, scratch_path(spark, "run_files"))
 
 
+def variation_files_to(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    return ig.write_tagged(ex.run_file_grids(Tables(spark, base_dir).run_files), out_dir, ["fields", "reason"])
+
+
+def variation_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Experiment grids of every run's variation files in one typed table; unreadable lines quarantined."""
+    return variation_files_to(spark, base_dir, scratch_path(spark, "variation_files"))
+
+
+def scan_loadtest_stats_to(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+    return ig.write_tagged(ex.run_file_requests(Tables(spark, base_dir).run_files), out_dir, ["file_name", "fields", "reason"])
+
+
+def scan_loadtest_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Requests, failures and response times of every run, iteration and request from the load generator's files."""
+    return scan_loadtest_stats_to(spark, base_dir, scratch_path(spark, "loadtest_stats"))
+
+
+def iterations_to_repeat(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Planned iterations whose exported files lack data that training needs, with their settings and what is missing.
+
+    The plan comes from the runs' own variation files. An iteration needs a reading of each of the six derived
+    series for the workload under test, and one of any resource gauge of that workload.
+    """
+    tables = Tables(spark, base_dir)
+    runs = tables.test_runs
+    plan = variation_for_runs(variation_files(spark, base_dir), runs)
+    tested = runs.select("run_id", dash_token(F.col("deployment"), 1).alias("_tested"), F.col("namespace").alias("_namespace"))
+    readings = scan_run_files(spark, base_dir).where("value is not null").join(tested, "run_id")
+    own = workload_from_pod(F.col("pod")) == F.col("_tested")
+    derived = (F.col("source") == "custom_metrics") & (F.col("pod").isNull() | own)
+    needed = {m: derived & (F.col("metric") == m) for m in DERIVED_METRIC_NAMES}
+    needed["resources"] = (F.col("source") == "metrics") & (F.col("namespace") == F.col("_namespace")) & own
+    found = readings.groupBy("run_id", "iteration").agg(*[F.bool_or(has).alias(f"_{name}") for name, has in needed.items()])
+    missing = F.array_compact(F.array(*[F.when(~F.coalesce(F.col(f"_{name}"), F.lit(False)), name) for name in sorted(needed)]))
+    lacking = plan.join(found, ["run_id", "iteration"], "left").withColumn("missing", missing).where(F.size("missing") > 0)
+    return lacking.select("run_id", "iteration", "cpu", "memory", "pods", "rps", "missing")
+
+
 def parse_instant_vector_to(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     return _run(spark, ex.instant_vector(Tables(spark, base_dir).instant_responses), out_dir, partition_by=None)
 

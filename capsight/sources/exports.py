@@ -6,76 +6,82 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capsight.functions.columns import empty_to_null, nan_to_null
+from capsight.sources.csv_files import csv_rows, finite_number, whole_number
 from capsight.sources.ingest import split_by_reason
 
-# One CSV field after its comma: quoted (doubled quotes inside), quoted but cut off, or plain.
-CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+(?:"|$)|[^,]*+)'
-NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+LABELS = ("namespace", "deployment", "pod", "container", "node")
+PLANNED = ("iteration", "cpu", "memory", "pods")
 
 
-def csv_fields(line: Column) -> Column:
-    """The fields of one CSV line without their quotes."""
-    fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), F.lit(1))
+def with_reason(lines: DataFrame, reason: Column) -> DataFrame:
+    """Lines tagged with the ``reason`` to reject them; only rejected ones keep their ``fields``."""
+    tagged = lines.withColumn("reason", F.when(~F.col("complete"), "field count differs from the header").otherwise(reason))
+    return tagged.withColumn("fields", F.when(F.col("reason").isNotNull(), F.col("fields"))).drop("complete")
 
-    def unquoted(field: Column) -> Column:
-        inner = F.regexp_replace(field, '^"|"$', "")
-        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
-    return F.transform(fields, unquoted)
+def run_file_samples(files: DataFrame) -> DataFrame:
+    """Samples in the per-iteration metric files of every run; lines that cannot be read have a ``reason`` and their ``fields``.
 
-
-def csv_lines(files: DataFrame, content: str = "content") -> DataFrame:
-    """One row per data line of each file: the file's other columns, its ``header`` and the line's ``fields``.
-
-    Lines end in LF or CRLF; blank lines are skipped. A file without data lines gives no rows.
+    ``files`` has run_id, file_name and content. Only ``metrics_<i>.csv`` and ``custom_metrics_<i>.csv`` are
+    read. Columns are found by their header, as order and number differ between files. A line needs as
+    many fields as its header and a finite timestamp.
     """
-    keep = [c for c in files.columns if c != content]
-    lines = F.filter(F.split(F.col(content), r"\r?\n|\r\z"), lambda x: F.trim(x) != "")
-    parted = files.select(*keep, lines.alias("_lines")).where(F.size("_lines") > 1)
-    rows = parted.select(
-        *keep, csv_fields(F.get("_lines", F.lit(0))).alias("header"), F.explode(F.slice("_lines", 2, F.size("_lines"))).alias("_line")
+    name = r"^(metrics|custom_metrics)_([0-9]+)\.csv\z"
+    wanted = files.where(F.col("file_name").rlike(name)).select("run_id", "file_name", "content")
+    text = csv_rows(wanted, {"timestamp": "timestamp", "name": "__name__", "metric": "metric", **{c: c for c in LABELS}, "value": "value"})
+    lines = text.withColumn("timestamp", finite_number(F.col("timestamp")))
+    source = F.regexp_extract("file_name", name, 1)
+    return with_reason(lines, F.when(F.col("timestamp").isNull(), "no finite timestamp")).select(
+        "run_id",
+        source.alias("source"),
+        F.regexp_extract("file_name", name, 2).try_cast("int").alias("iteration"),
+        "timestamp",
+        F.when(source == "metrics", F.col("name")).otherwise(F.col("metric")).alias("metric"),
+        *[empty_to_null(F.col(c)).alias(c) for c in LABELS],
+        finite_number(F.col("value")).alias("value"),
+        "file_name",
+        "fields",
+        "reason",
     )
-    return rows.select(*keep, "header", csv_fields(F.col("_line")).alias("fields"))
 
 
-def csv_value(name: str) -> Column:
-    """The line's field below the header ``name``; NULL where the file lacks that column."""
-    at = F.array_position("header", F.lit(name))
-    return F.when(at > 0, F.get("fields", (at - 1).cast("int")))
+def run_file_grids(files: DataFrame) -> DataFrame:
+    """Experiment grids in the variation files of every run, as experiment_grid rows; unreadable lines as in ``run_file_samples``.
 
-
-def finite_number(text: Column) -> Column:
-    """The number that ``text`` spells, NULL for anything else, NaN and infinities included."""
-    number = F.when(text.rlike(NUMBER), text.try_cast("double"))
-    return F.when(F.abs(number) < float("inf"), number)
+    Every ``*_variation.csv`` is read, whatever deployment it is for. The iteration's column has no name. Lines without
+    any setting are skipped; the others need whole numbers for iteration, cpu, memory and pods.
+    """
+    wanted = files.where(F.col("file_name").endswith("_variation.csv")).select("run_id", "file_name", "content")
+    text = csv_rows(wanted, {"iteration": "", "cpu": "CPU", "memory": "Memory", "pods": "Pods", "rps": "RPS"})
+    empty = F.concat(*[F.coalesce(F.col(c), F.lit("")) for c in ("cpu", "memory", "pods", "rps")]) == ""
+    lines = text.where(~F.col("complete") | ~empty).withColumns({c: whole_number(F.col(c)) for c in PLANNED})
+    lacking = F.greatest(*[F.col(c).isNull() for c in PLANNED])
+    rows = with_reason(lines, F.when(lacking, "no whole number")).withColumn("rps", finite_number(F.col("rps")))
+    return rows.select("run_id", "file_name", *PLANNED, "rps", "fields", "reason")
 
 
-def run_file_samples(files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Samples in the per-iteration metric files of every run, and the lines that cannot be read.
+def run_file_requests(files: DataFrame) -> DataFrame:
+    """Load-test statistics of every run and iteration, one row per request; unreadable lines as in ``run_file_samples``.
 
-    ``files`` has run_id, file_name and content. Only ``metrics_<i>.csv`` and
-    ``custom_metrics_<i>.csv`` are read. Columns are found by their header, as order and
-    number differ between files. A line with more or fewer fields than its header, or
-    without a finite timestamp, is set aside with its run and file name.
+    Only ``locust_<i>_stats.csv`` is read, not the history beside it. A line needs whole numbers of requests and failures.
     """
-    name = r"^(metrics|custom_metrics)_([0-9]+)\.csv\z"
+    name = r"^locust_([0-9]+)_stats\.csv\z"
     wanted = files.where(F.col("file_name").rlike(name)).select("run_id", "file_name", "content")
-    lines = csv_lines(wanted).withColumn("timestamp", finite_number(csv_value("timestamp")))
-    reason = F.when(F.size("fields") != F.size("header"), "field count differs from the header").when(
-        F.col("timestamp").isNull(), "no finite timestamp"
-    )
-    good, bad = split_by_reason(lines, reason)
-    source = F.regexp_extract("file_name", name, 1)
-    samples = good.select(
+    headers = {"type": "Type", "name": "Name", "requests": "Request Count", "failures": "Failure Count", "p50_ms": "50%", "p90_ms": "90%"}
+    lines = csv_rows(wanted, headers).withColumns({c: whole_number(F.col(c), "bigint") for c in ("requests", "failures")})
+    return with_reason(lines, F.when(F.col("requests").isNull() | F.col("failures").isNull(), "no whole number")).select(
         "run_id",
-        source.alias("source"),
-        F.regexp_extract("file_name", name, 2).try_cast("int").alias("iteration"),
-        "timestamp",
-        F.when(source == "metrics", csv_value("__name__")).otherwise(csv_value("metric")).alias("metric"),
-        *[empty_to_null(csv_value(c)).alias(c) for c in ("namespace", "deployment", "pod", "container", "node")],
-        finite_number(csv_value("value")).alias("value"),
+        F.regexp_extract("file_name", name, 1).try_cast("int").alias("iteration"),
+        empty_to_null(F.col("type")).alias("type"),
+        empty_to_null(F.col("name")).alias("name"),
+        "requests",
+        "failures",
+        finite_number(F.col("p50_ms")).alias("p50_ms"),
+        finite_number(F.col("p90_ms")).alias("p90_ms"),
+        "file_name",
+        "fields",
+        "reason",
     )
-    return samples, bad.select("run_id", "file_name", "fields", "reason")
 
 
 INSTANT_BODY = "status string, data struct<resultType string, result array<struct<metric map<string,string>, value array<string>>>>"

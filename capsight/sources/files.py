@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capsight.functions.columns import empty_to_null, nan_to_null
-from capsight.sources.exports import csv_lines, csv_value, finite_number
+from capsight.sources.csv_files import csv_rows, finite_number
 from capsight.sources.schemas import REQUEST_LOG
 
 
@@ -73,15 +73,18 @@ def read_metric_sample_files(spark: SparkSession, root: str, runs: str = "*") ->
     """
     name = r"metrics_(\d+)\.csv"
     files = spark.read.text(os.path.join(root, runs, "metrics_*.csv"), wholetext=True)
-    lines = csv_lines(files.select(_run_id(name).alias("run_id"), _iteration(name).alias("iteration"), F.col("value").alias("content")))
     labels = ["namespace", "pod", "container", "deployment", "replicaset", "direction", "le"]
+    lines = csv_rows(
+        files.select(_run_id(name).alias("run_id"), _iteration(name).alias("iteration"), F.col("value").alias("content")),
+        {"ts": "timestamp", "metric_name": "__name__", **{c: c for c in labels}, "value": "value"},
+    )
     return lines.select(
         "run_id",
         "iteration",
-        F.timestamp_micros((finite_number(csv_value("timestamp")) * 1_000_000).cast("long")).alias("ts"),
-        csv_value("__name__").alias("metric_name"),
-        *[empty_to_null(csv_value(c)).alias(c) for c in labels],
-        finite_number(csv_value("value")).alias("value"),
+        F.timestamp_micros((finite_number(F.col("ts")) * 1_000_000).cast("long")).alias("ts"),
+        "metric_name",
+        *[empty_to_null(F.col(c)).alias(c) for c in labels],
+        finite_number(F.col("value")).alias("value"),
     )
 
 

@@ -57,6 +57,17 @@ def write_split(
     return clean_path, quarantine_path
 
 
+def write_tagged(rows: DataFrame, out_dir: str, rejected: list[str]) -> DataFrame:
+    """Write rows tagged with a ``reason`` in one pass, by whether they are rejected and by run; returns the clean ones.
+
+    Folder ``rejected=false`` below ``out_dir`` is the clean table, ``rejected=true`` the quarantine with its ``rejected`` columns.
+    Use this instead of ``write_split`` where telling the two apart is the expensive part.
+    """
+    split = rows.withColumn("rejected", F.col("reason").isNotNull())
+    split.hint("rebalance", "rejected", "run_id").write.mode("errorifexists").partitionBy("rejected", "run_id").parquet(out_dir)
+    return read_back(rows.sparkSession, os.path.join(out_dir, "rejected=false"), rows.drop(*rejected))
+
+
 def read_back(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a written table with the schema of the frame that produced it (partition column included)."""
     return spark.read.schema(like.schema).parquet(path).select(*like.columns)

@@ -54,7 +54,8 @@ def test_odd_lines_of_run_files(spark):
         [("r", "metrics_3.csv", text), ("r", "metrics_4.csv", ""), ("r", "metrics_5.csv.bak", text), ("r", "x_metrics_3.csv", text)],
         "run_id string, file_name string, content string",
     )
-    good, bad = exports.run_file_samples(files)
+    rows = exports.run_file_samples(files)
+    good, bad = rows.where("reason is null"), rows.where("reason is not null")
     assert [(r.iteration, r.timestamp, r.metric, r.pod, r.node, r.value) for r in good.orderBy("timestamp").collect()] == [
         (3, 5.5, "m", 'a,"b"', None, 1.0),
         (3, 6.0, "m", None, None, None),
@@ -62,6 +63,54 @@ def test_odd_lines_of_run_files(spark):
     assert sorted(r.fields[0] for r in bad.collect()) == ["2", "3"]
 
 
+def test_odd_grids_and_statistics(spark):
+    # Made-up files: other column order, an empty setting, cut-off and impossible lines, a column that is missing.
+    grid = "Pods,,CPU,RPS,Memory\n1,7,400.0,NaN,300\n,8,,,\n1,9,400,2\n2,10,1.5,1,300\n3,11,99999999999,1,300\n4,12,100,2.5,300\n"
+    stats = 'Name,Type,Failure Count,Request Count,50%\n"/a,b",,0,10,x\nAggregated,GET,1,,5\n\n/c,GET,2,3,4.5\n'
+    files = spark.createDataFrame(
+        [("r", "shop-web_variation.csv", grid), ("r", "shop-web_variation_old.csv", grid), ("r", "locust_2_stats.csv", stats),
+         ("r", "locust_2_stats_history.csv", stats), ("q", "a_variation.csv", ",CPU\n"), ("q", "locust_3_stats.csv", None)],
+        "run_id string, file_name string, content string",
+    )
+    rows = exports.run_file_grids(files)
+    assert [tuple(r)[1:7] for r in rows.where("reason is null").orderBy("iteration").collect()] == [
+        ("shop-web_variation.csv", 7, 400, 300, 1, None), ("shop-web_variation.csv", 12, 100, 300, 4, 2.5)]
+    assert sorted(r.fields[1] for r in rows.where("reason is not null").collect()) == ["10", "11", "9"]
+    rows = exports.run_file_requests(files)
+    assert [tuple(r)[:8] for r in rows.where("reason is null").orderBy("requests").collect()] == [
+        ("r", 2, "GET", "/c", 3, 2, 4.5, None), ("r", 2, None, "/a,b", 10, 0, None, None)]
+    assert [r.fields[0] for r in rows.where("reason is not null").collect()] == ["Aggregated"]
+
+
+def test_one_write_keeps_both_tables(spark, tmp_path, sf0001):
+    out = str(tmp_path / "samples")
+    clean = ingest.scan_run_files_to(spark, sf0001, out).count()
+    both = spark.read.parquet(out)
+    assert both.where("not rejected").count() == clean
+    assert both.where("rejected and (reason is null or file_name is null or fields is null or run_id is null)").count() == 0
+
+
+def test_iterations_to_repeat(spark, sf0001, tmp_path):
+    # Made-up run: iteration 1 is complete, 2 lacks cpu and resources, 3 has no files.
+    metrics = ["cpu", "memory", "rps", "response_time", "median_latency", "latency95"]
+
+    def derived(names):
+        return "timestamp,metric,pod,value\n" + "".join(f"1,{m},{'' if m == 'rps' else 'shop-web-1'},2\n" for m in names)
+
+    files = [("r", "shop-web_variation.csv", ",CPU,Memory,Pods,RPS\n1,100,200,1,5\n2,100,200,2,5\n3,100,200,3,\n"),
+             ("r", "custom_metrics_1.csv", derived(metrics)), ("r", "custom_metrics_2.csv", derived(metrics[1:]) + "1,cpu,shop-db-1,3\n"),
+             ("r", "metrics_1.csv", "timestamp,__name__,namespace,pod,value\n1,x,shop,shop-web-1,2\n"),
+             ("r", "metrics_2.csv", "timestamp,__name__,namespace,pod,value\n1,x,shop,shop-web-1,\n1,x,blog,shop-web-1,1\n")]
+    tables = Tables(spark, sf0001)
+    spark.createDataFrame(files, tables.run_files.schema).write.parquet(str(tmp_path / "run_files.parquet"))
+    run = tables.test_runs.limit(1).selectExpr("'r' run_id", "kind", "'shop' namespace", "'shop-web' deployment", "load_plan", "started_at", "ended_at", "iterations", "step", "notes")
+    run.write.parquet(str(tmp_path / "test_runs.parquet"))
+    rows = ingest.iterations_to_repeat(spark, str(tmp_path)).orderBy("iteration").collect()
+    assert [tuple(r) for r in rows] == [
+        ("r", 2, 100, 200, 2, 5.0, ["cpu", "resources"]),
+        ("r", 3, 100, 200, 3, None, ["cpu", "latency95", "median_latency", "memory", "resources", "response_time", "rps"])]
+
+
 @pytest.mark.parametrize("folder", ["sf0001", "odd"])
 def test_instant_answers_match_sql(spark, request, folder):
     base = request.getfixturevalue(folder)
