@@ -87,19 +87,8 @@ def trailing(keys: list[str], width_s: float, order: str = "_us", scale: int = 1
     return Window.partitionBy(*keys, "_bucket").orderBy(order).rangeBetween(-(width_us - 1), 0)
 
 
-def counter_rates(
-    samples: DataFrame, width_s: float = 60.0, where: Column | None = None, bucket_s: int = BUCKET_SECONDS
-) -> DataFrame:
-    """Reset-aware ``rate`` and ``irate`` per counter series and distinct sample time.
-
-    rate: sum of consecutive reset-aware deltas inside (t - width, t] divided by the
-    time between the first and last sample of the window (NULL with < 2 samples).
-    irate: the last two samples of the window, delta / time between them.
-    """
-    cond = is_counter(F.col("metric_name"))
-    if where is not None:
-        cond = cond & where
-    pts = bucketed_points(samples, cond, width_s, bucket_s)
+def with_rates(pts: DataFrame, width_s: float) -> DataFrame:
+    """Add the reset-aware ``rate`` and ``irate`` of each point of a series (see ``counter_rates``)."""
     seq = Window.partitionBy(*SERIES_KEY, "_bucket").orderBy("_us")
     prev_v, prev_us = F.lag("value").over(seq), F.lag("_us").over(seq)
     pts = pts.withColumns({"_prev_v": prev_v, "_prev_us": prev_us})
@@ -113,10 +102,62 @@ def counter_rates(
     rate = F.when(F.count("*").over(w) >= 2, F.try_divide(increase, span))
     in_window = F.col("_prev_us") > F.col("_us") - int(width_s * US)
     irate = F.when(in_window, F.try_divide(F.col("_delta"), (F.col("_us") - F.col("_prev_us")) / F.lit(float(US))))
-    out = pts.select(*SERIES_KEY, "ts", "value", "_halo", rate.alias("rate"), irate.alias("irate"))
+    return pts.withColumns({"rate": rate, "irate": irate})
+
+
+def counter_rates(
+    samples: DataFrame, width_s: float = 60.0, where: Column | None = None, bucket_s: int = BUCKET_SECONDS
+) -> DataFrame:
+    """Reset-aware ``rate`` and ``irate`` per counter series and distinct sample time.
+
+    rate: sum of consecutive reset-aware deltas inside (t - width, t] divided by the
+    time between the first and last sample of the window (NULL with < 2 samples).
+    irate: the last two samples of the window, delta / time between them.
+    """
+    cond = is_counter(F.col("metric_name"))
+    if where is not None:
+        cond = cond & where
+    pts = bucketed_points(samples, cond, width_s, bucket_s)
+    pts = with_rates(pts, width_s)
+    out = pts.select(*SERIES_KEY, "ts", "value", "_halo", "rate", "irate")
     return out.where(~F.col("_halo")).drop("_halo")
 
 
+def latest_per_step(samples: DataFrame, step_s: int, width_s: int = 60, bucket_s: int = BUCKET_SECONDS) -> DataFrame:
+    """State of every series at the end of every step, from its latest sample of the past ``width_s`` seconds.
+
+    ``samples`` has the series labels, iteration, ts and value. One row per series and ``step`` (epoch second at which the step
+    begins): the sample's iteration, ``value``, ``rate``, ``irate`` and ``peak`` (largest value of the minute before it), and
+    ``fresh`` when it lies in the step itself. All metrics go through one shuffle by series and hour; a sample fills steps
+    until the series' next one, so gaps need no join.
+    """
+    s = samples.where(F.col("value").isNotNull() & ~F.isnan("value")).select(*SERIES_KEY, "iteration", "ts", "value")
+    # A step may use a sample of the minute before the hour, whose own rate needs another minute.
+    b = with_buckets(s, 2 * width_s, bucket_s).repartition(*[F.col(k) for k in SERIES_KEY], F.col("_bucket"))
+    pts = b.groupBy(*SERIES_KEY, "_bucket", "_us").agg(F.max("value").alias("value"), F.max("iteration").alias("iteration"))
+    pts = with_rates(pts, width_s).withColumns(
+        {
+            "peak": F.max("value").over(trailing(SERIES_KEY, width_s)),
+            "_next_us": F.lead("_us").over(Window.partitionBy(*SERIES_KEY, "_bucket").orderBy("_us")),
+        }
+    )
+
+    def step_of(us: Column) -> Column:
+        return F.floor(us / F.lit(step_s * US))
+
+    steps_a_bucket = bucket_s // step_s
+    first = F.greatest(step_of(F.col("_us")), F.col("_bucket") * steps_a_bucket)
+    last = F.least(
+        step_of(F.col("_us") + width_s * US) - 1,
+        step_of(F.col("_next_us")) - 1,  # NULL for the last sample; least() skips it
+        (F.col("_bucket") + 1) * steps_a_bucket - 1,
+    )
+    filled = pts.withColumns({"_first": first, "_last": last}).where("_first <= _last")
+    filled = filled.withColumn("_step", F.explode(F.sequence("_first", "_last")))
+    fresh = F.col("_step") == step_of(F.col("_us"))
+    return filled.select(*SERIES_KEY, "iteration", (F.col("_step") * step_s).alias("step"), "value", "rate", "irate", "peak", fresh.alias("fresh"))
+
+
 def max_over_time(samples: DataFrame, metric: str, width_s: float = 60.0, bucket_s: int = BUCKET_SECONDS) -> DataFrame:
     """Largest value per series in (t - width, t] at each distinct sample time of the series."""
     pts = bucketed_points(samples, F.col("metric_name") == metric, width_s, bucket_s)

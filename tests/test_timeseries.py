@@ -110,3 +110,62 @@ def test_derived_rps_and_response_time_of_the_tested_deployment(spark):
     got = {(r.metric, r.timestamp): r.value for r in tj.derive_metrics_from(s, runs).collect()}
     assert got["rps", 10] == pytest.approx(3.0 + 4.0)
     assert got["response_time", 10] == pytest.approx(50.0)
+
+
+MIB = 1048576
+MADE_UP_SAMPLES = [  # metric, extra labels, (second, value) pairs: one pod of the service under test
+    ("container_cpu_usage_seconds_total", {}, [(0, 5), (10, 9)]),
+    ("container_spec_cpu_quota", {}, [(0, 50_000)]),
+    ("container_spec_cpu_period", {}, [(0, 100_000)]),
+    ("container_memory_usage_bytes", {}, [(0, 150 * MIB), (10, 100 * MIB)]),
+    ("kube_pod_container_resource_limits_memory_bytes", {}, [(0, 200 * MIB)]),
+    ("kube_pod_container_resource_limits_cpu_cores", {}, [(0, 0.5)]),
+    ("kube_deployment_spec_replicas", {"pod": None, "container": None, "deployment": "shop-webui"}, [(0, 2)]),
+    ("request_total", {"deployment": "shop-webui", "direction": "inbound"}, [(0, 0), (10, 30)]),
+    ("request_total", {"deployment": "shop-webui", "direction": "outbound"}, [(0, 0), (10, 999)]),
+    ("response_latency_ms_sum", {"deployment": "shop-webui", "direction": "inbound"}, [(0, 0), (10, 600)]),
+    ("response_latency_ms_count", {"deployment": "shop-webui", "direction": "inbound"}, [(0, 0), (10, 30)]),
+    ("response_latency_ms_bucket", {"deployment": "shop-webui", "direction": "inbound", "replicaset": "x", "le": "10"}, [(0, 0), (10, 15)]),
+    ("response_latency_ms_bucket", {"deployment": "shop-webui", "direction": "inbound", "replicaset": "x", "le": "+Inf"}, [(0, 0), (10, 30)]),
+]
+
+
+def made_up_telemetry(spark, first_second=0):
+    from datetime import datetime, timedelta, timezone
+
+    from capsight.sources.schemas import SCHEMAS
+
+    schema = SCHEMAS["telemetry_samples"]
+    rows = []
+    for metric, labels, points in MADE_UP_SAMPLES:
+        for second, value in points:
+            at = datetime(2026, 3, 2, tzinfo=timezone.utc) + timedelta(seconds=first_second + second)
+            row = {"run_id": "r", "iteration": 4, "namespace": "shop", "pod": "shop-webui-a", "container": "webui", "metric_name": metric, "ts": at, "value": float(value)}
+            rows.append({f.name: None for f in schema.fields} | row | labels)
+    return spark.createDataFrame([[row[f.name] for f in schema.fields] for row in rows], schema)
+
+
+@pytest.mark.parametrize("first_second", [0, 3590])
+def test_all_derived_series_of_one_pod(spark, first_second):
+    """The second start puts the two sample times on both sides of a full hour."""
+    runs = spark.createDataFrame([("r", "shop", "shop-webui")], "run_id string, namespace string, deployment string")
+    rows = tj.derive_metrics_from(made_up_telemetry(spark, first_second), runs).collect()
+    last = {r.metric: (r.iteration, r.pod, r.container, r.value) for r in rows if r.timestamp == 1772409600 + first_second + 10}
+    # 0.4 of half a core; peak 150 of 200 MiB; 30 requests in 10 s; 600 ms over 30; half of them below 10 ms.
+    assert last == {
+        "cpu": (4, "shop-webui-a", "webui", 80.0), "memory": (4, "shop-webui-a", None, 75.0), "rps": (4, None, None, 3.0),
+        "response_time": (4, None, None, 20.0), "median_latency": (4, None, None, 10.0), "latency95": (4, None, None, 10.0),
+    }
+    assert max(r.timestamp for r in rows) == 1772409600 + first_second + 10
+
+
+def test_status_of_one_service(spark):
+    requests = spark.createDataFrame([("shop-webui", "shop", "150m", None), ("shop-db", "shop", "1", "1Gi")], "deployment string, namespace string, cpu string, memory string")
+    rows = tj.status_vector_from(made_up_telemetry(spark), requests).collect()
+    assert [tuple(r)[1:3] + tuple(r)[4:] for r in rows] == [("shop", "webui", 500, 200, 2, 3.0, 80.0, 75.0, 20.0, 150, 0)]
+
+
+def test_one_scan_feeds_all_derived_series(spark, sf0001):
+    for job in (tj.status_vector, tj.derive_metrics_from_telemetry):
+        plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+        assert plan.count("received_at") <= 1 and plan.count("Relation [run_id") <= 2
