@@ -2,15 +2,13 @@
 
 Every poll is independent. Its candidate settings (12 proportional candidates,
 at most 80 window candidates) are built as a bounded array column of the poll's
-own row: generating, clamping and de-duplicating them are higher-order array
-expressions with no shuffle. Ranking explodes the candidates into rows and uses
-window aggregates partitioned by the poll, so every partition holds one poll's
-few candidates however many polls or however skewed the services are.
+own row: generating, clamping, de-duplicating, predicting and ranking them are higher-order
+array expressions. Neither polls nor candidates are shuffled, however skewed the services are.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from capsight.config import CRITERIA, WEIGHT_PRESETS, Thresholds
@@ -78,20 +76,15 @@ def hpa_replicas(status: DataFrame, th: Thresholds = Thresholds()) -> DataFrame:
     return status.select("status_id", replicas.alias("replicas"), (replicas != F.col("pods")).alias("changed"))
 
 
-def non_scalable_override(replicas: DataFrame, status: DataFrame) -> DataFrame:
-    """Force one replica for services whose name marks a database or broker (case-sensitive)."""
-    marked = non_scalable(F.col("service"))
-    j = replicas.join(status.select("status_id", "service"), "status_id", "inner")
-    return j.select("status_id", "service", F.when(marked, F.lit(1)).otherwise(F.col("replicas")).alias("replicas"))
+def replicas_or_one(th: Thresholds = Thresholds()) -> Column:
+    """Replicas needed, but always one for services whose name marks a database or broker (case-sensitive)."""
+    return F.when(non_scalable(F.col("service")), F.lit(1)).otherwise(replicas_needed(th)).cast("int")
 
 
-def suppress_no_change(decisions: DataFrame, status: DataFrame) -> DataFrame:
-    """Keep decisions that change the replica count (a poll without pods counts as changed)."""
-    j = decisions.select("status_id", "replicas").join(
-        status.select("status_id", "namespace", "service", "polled_at", "pods"), "status_id", "inner"
-    )
-    keep = F.col("replicas").isNotNull() & (F.col("pods").isNull() | (F.col("replicas") != F.col("pods")))
-    return j.where(keep).select("status_id", "namespace", "service", "polled_at", "pods", "replicas")
+def changed_replicas(status: DataFrame, th: Thresholds = Thresholds()) -> DataFrame:
+    """Polls whose decision changes the replica count (a poll without pods counts as changed)."""
+    decided = status.select("status_id", "namespace", "service", "polled_at", "pods", replicas_or_one(th).alias("replicas"))
+    return decided.where(F.col("replicas").isNotNull() & ~F.col("replicas").eqNullSafe(F.col("pods")))
 
 
 # --- resource requests ---------------------------------------------------------------------
@@ -226,20 +219,18 @@ def with_predictions(cands: Column, rps: Column) -> Column:
 
 # --- ranking -------------------------------------------------------------------------------
 #
-# Rankings work on one row per (poll, candidate). The per-poll statistics are
-# window aggregates partitioned by the poll key; a poll has at most a few dozen
-# candidates, so every window partition is small whatever the number of polls
-# or services, and the best-candidate pick reuses the same partitioning.
+# A ranking turns the array of a poll's candidates into one array per weight preset, whose elements also have
+# their score. Norms, bounds and scores are separate projections, so each is computed once per poll.
 
 
-def candidate_rows(df: DataFrame, arr_col: str, keep: list[str] | None = None, key: str = "status_id") -> DataFrame:
-    """One row per array element (the struct fields become columns)."""
-    keep = keep or []
-    return df.select(key, *keep, F.inline(arr_col))
+def candidate_arrays(rows: DataFrame, key: str = "status_id") -> DataFrame:
+    """Candidates that were scored as rows, back in one array ``scored`` per poll."""
+    fields = [c for c in rows.columns if c != key]
+    return rows.groupBy(key).agg(F.array_sort(F.collect_list(F.struct("idx", *[c for c in fields if c != "idx"]))).alias("scored"))
 
 
 def _preset_rows(presets: dict[str, list[float]]) -> Column:
-    """Literal array of (preset, weights) structs; exploding it repeats each candidate once per preset."""
+    """Literal array of (preset, weights) structs; exploding it repeats each poll once per preset."""
     return F.array(
         *[
             F.struct(F.lit(name).alias("preset"), F.array(*[F.lit(float(w)) for w in ws]).alias("weights"))
@@ -248,86 +239,95 @@ def _preset_rows(presets: dict[str, list[float]]) -> Column:
     )
 
 
+def _values(arr: str, field: str) -> Column:
+    return F.transform(arr, lambda x: x[field].cast("double"))
+
+
+def _divided(arr: str, by: str) -> Column:
+    return F.transform(arr, lambda x: F.try_divide(x, F.col(by)))
+
+
 def topsis(
-    rows: DataFrame,
+    polls: DataFrame,
+    arr: str = "scored",
     presets: dict[str, list[float]] = WEIGHT_PRESETS,
     criteria=CRITERIA,
     key: str = "status_id",
     keep: tuple[str, ...] = ("cpu", "memory", "pods"),
 ) -> DataFrame:
-    """Closeness of every candidate row to the ideal, per weight preset (TOPSIS, vector normalisation).
+    """Closeness of every candidate in ``arr`` to the ideal, per weight preset (TOPSIS, vector normalisation).
 
-    Each criterion is divided by the Euclidean norm of its column over the poll's
+    Each criterion is divided by the Euclidean norm of its values over the poll's
     candidates and weighted; the ideal (anti-ideal) takes the best (worst) weighted
     value of each criterion; closeness = d- / (d+ + d-), NULL for 0/0.
-    Returns (key, preset, idx, setting, closeness); ``setting`` holds the row's ``keep`` columns.
+    Returns (key, preset, ranked); ``ranked`` has each candidate's idx, ``keep`` fields and closeness.
     """
-    w = Window.partitionBy(key)
-    names = [c for c, _ in criteria]
-    normed = rows.select(
-        key,
-        "idx",
-        F.struct(*keep).alias("setting"),
-        *[
-            F.try_divide(F.col(c).cast("double"), F.sqrt(F.sum(F.col(c).cast("double") * F.col(c).cast("double")).over(w))).alias(c)
-            for c in names
-        ],
-    )
+    values = {c: _values(arr, c) for c, _ in criteria}
+    p = polls.select(key, F.col(arr).alias("_c"), *[v.alias(f"_v_{c}") for c, v in values.items()])
+    norms = {c: F.sqrt(F.aggregate(f"_v_{c}", F.lit(0.0), lambda s, x: s + F.coalesce(x * x, F.lit(0.0)))) for c in values}
+    p = p.select("*", *[n.alias(f"_n_{c}") for c, n in norms.items()])
+    p = p.select(key, "_c", *[_divided(f"_v_{c}", f"_n_{c}").alias(f"_v_{c}") for c in values])
     bounds = []
     for c, larger_better in criteria:
-        hi, lo = F.max(c).over(w), F.min(c).over(w)
-        best, worst = (hi, lo) if larger_better else (lo, hi)
-        bounds += [best.alias(f"_best_{c}"), worst.alias(f"_worst_{c}")]
-    b = normed.select("*", *bounds).select("*", F.explode(_preset_rows(presets)).alias("_p"))
-
-    def dist(which: str) -> Column:
-        sq = None
-        for i, c in enumerate(names):
-            d = F.col("_p.weights")[i] * (F.col(c) - F.col(f"_{which}_{c}"))
-            sq = d * d if sq is None else sq + d * d
+        hi, lo = F.array_max(f"_v_{c}"), F.array_min(f"_v_{c}")
+        bounds += [(hi if larger_better else lo).alias(f"_best_{c}"), (lo if larger_better else hi).alias(f"_worst_{c}")]
+    p = p.select("*", *bounds).select("*", F.explode(_preset_rows(presets)).alias("_p"))
+
+    def dist(which: str, i: Column) -> Column:
+        sq = F.lit(0.0)
+        for k, c in enumerate(values):
+            d = F.col("_p.weights")[k] * (F.get(f"_v_{c}", i) - F.col(f"_{which}_{c}"))
+            sq = sq + d * d
         return F.sqrt(sq)
 
-    closeness = F.try_divide(dist("worst"), dist("best") + dist("worst"))
-    return b.select(key, F.col("_p.preset").alias("preset"), "idx", "setting", closeness.alias("closeness"))
+    apart = F.transform("_c", lambda x, i: F.struct(dist("best", i).alias("best"), dist("worst", i).alias("worst")))
+    p = p.select(key, F.col("_p.preset").alias("preset"), "_c", apart.alias("_d"))
+
+    def ranked(x: Column, i: Column) -> Column:
+        d = F.get("_d", i)
+        return F.struct(x["idx"].alias("idx"), *[x[k].alias(k) for k in keep], F.try_divide(d["worst"], d["best"] + d["worst"]).alias("closeness"))
 
+    return p.select(key, "preset", F.transform("_c", ranked).alias("ranked"))
 
-def weighted_sum(rows: DataFrame, presets: dict[str, list[float]] = WEIGHT_PRESETS, criteria=CRITERIA, key: str = "status_id") -> DataFrame:
-    """Weighted sum of sum-normalised criteria per candidate row and preset.
 
-    Minimised criteria enter as 1/x (x = 0 gives NULL); each column is divided by
-    its sum over the poll's candidates; NULL terms count 0. Returns (key, preset, idx, score).
+def weighted_sum(
+    polls: DataFrame, arr: str = "scored", presets: dict[str, list[float]] = WEIGHT_PRESETS, criteria=CRITERIA, key: str = "status_id"
+) -> DataFrame:
+    """Weighted sum of sum-normalised criteria per candidate and preset.
+
+    Minimised criteria enter as 1/x (x = 0 gives NULL); each criterion is divided by
+    its sum over the poll's candidates; NULL terms count 0. Returns (key, preset, ranked) with idx and score.
     """
-    w = Window.partitionBy(key)
-    names = [c for c, _ in criteria]
-    values = rows.select(
-        key,
-        "idx",
-        *[
-            (F.col(c).cast("double") if lb else F.try_divide(F.lit(1.0), F.col(c).cast("double"))).alias(c)
-            for c, lb in criteria
-        ],
-    )
-    shares = values.select(key, "idx", *[F.try_divide(F.col(c), F.sum(c).over(w)).alias(c) for c in names])
-    b = shares.select("*", F.explode(_preset_rows(presets)).alias("_p"))
-    score = F.lit(0.0)
-    for i, c in enumerate(names):
-        score = score + F.col("_p.weights")[i] * F.coalesce(F.col(c), F.lit(0.0))
-    return b.select(key, F.col("_p.preset").alias("preset"), "idx", score.alias("score"))
+    values = {c: _values(arr, c) if larger_better else F.transform(_values(arr, c), lambda x: F.try_divide(F.lit(1.0), x)) for c, larger_better in criteria}
+    p = polls.select(key, F.col(arr).alias("_c"), *[v.alias(f"_v_{c}") for c, v in values.items()])
+    sums = {c: F.aggregate(f"_v_{c}", F.lit(0.0), lambda s, x: s + F.coalesce(x, F.lit(0.0))) for c in values}
+    p = p.select("*", *[s.alias(f"_s_{c}") for c, s in sums.items()], F.explode(_preset_rows(presets)).alias("_p"))
 
+    def ranked(x: Column, i: Column) -> Column:
+        score = F.lit(0.0)
+        for k, c in enumerate(values):
+            score = score + F.col("_p.weights")[k] * F.coalesce(F.try_divide(F.get(f"_v_{c}", i), F.col(f"_s_{c}")), F.lit(0.0))
+        return F.struct(x["idx"].alias("idx"), score.alias("score"))
 
-def _rank_key(score: str) -> Column:
-    """Order of candidates: by score rounded to 9 decimals, then the lowest idx; NULL scores come last."""
-    return F.struct(F.coalesce(F.round(score, 9), F.lit(-1.0e300)), -F.col("idx"))
+    return p.select(key, F.col("_p.preset").alias("preset"), F.transform("_c", ranked).alias("ranked"))
 
 
-def pick_best(scores: DataFrame, score: str, key: str = "status_id") -> DataFrame:
-    """The highest-scored candidate per (key, preset): its idx, its ``setting`` columns and the score."""
-    return scores.groupBy(key, "preset").agg(
-        F.max_by(F.struct("idx", "setting", score), _rank_key(score)).alias("_b")
-    ).select(key, "preset", "_b.idx", "_b.setting.*", f"_b.{score}")
+def _best(score: str) -> Column:
+    """The candidate of ``ranked`` with the highest score rounded to 9 decimals, then the lowest idx; NULL scores come last."""
+    keyed = F.transform("ranked", lambda x: F.struct(F.coalesce(F.round(x[score], 9), F.lit(-1.0e300)).alias("k"), (-x["idx"]).alias("i"), x.alias("x")))
+    return F.array_max(keyed)["x"]
+
+
+def pick_best(ranked: DataFrame, score: str, key: str = "status_id", every_poll: bool = False) -> DataFrame:
+    """The highest-scored candidate per (key, preset), with its fields as columns.
+
+    Polls without candidates give no row, or one of NULLs with ``every_poll``.
+    """
+    polls = ranked if every_poll else ranked.where(F.size("ranked") > 0)
+    return polls.select(key, "preset", _best(score).alias("_b")).select(key, "preset", "_b.*")
 
 
-def flag_best(scores: DataFrame, score: str, key: str = "status_id") -> DataFrame:
-    """Add ``best``: whether the candidate has the highest score of its (key, preset)."""
-    w = Window.partitionBy(key, "preset")
-    return scores.withColumn("best", F.col("idx") == F.max_by("idx", _rank_key(score)).over(w))
+def flag_best(ranked: DataFrame, score: str, key: str = "status_id") -> DataFrame:
+    """One row per candidate with its fields and ``best``: whether it has the highest score of its (key, preset)."""
+    rows = ranked.select(key, "preset", _best(score)["idx"].alias("_best"), "ranked").select(key, "preset", "_best", F.inline("ranked"))
+    return rows.withColumn("best", F.col("idx") == F.col("_best")).drop("_best")

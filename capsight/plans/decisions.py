@@ -38,16 +38,18 @@ def unhealthy_polls(status: DataFrame, th: Thresholds = Thresholds()) -> DataFra
     return status.withColumn("state", dc.health_state(th)).where(F.col("state").isin(UNHEALTHY_STATES))
 
 
+def with_candidates(polls: DataFrame, requests_dim: DataFrame, th: Thresholds = Thresholds(), kind: str = "proportional") -> DataFrame:
+    """Polls with ``cands``: their clamped, de-duplicated candidates in idx order."""
+    polls = dc.with_requests(polls, requests_dim)
+    lists = dc.window_lists(th) if kind == "window" else dc.proportional_lists(th, horizontal=(kind == "horizontal"))
+    return polls.withColumn("cands", dc.clamp_dedupe(dc.candidate_array(lists), th))
+
+
 def clamped_polls(
     status: DataFrame, requests_dim: DataFrame, th: Thresholds = Thresholds(), kind: str = "proportional"
 ) -> DataFrame:
-    """Unhealthy polls with ``cands``: their clamped, de-duplicated candidates in idx order."""
-    polls = dc.with_requests(unhealthy_polls(status, th), requests_dim)
-    if kind == "window":
-        lists = dc.window_lists(th)
-    else:
-        lists = dc.proportional_lists(th, horizontal=(kind == "horizontal"))
-    return polls.withColumn("cands", dc.clamp_dedupe(dc.candidate_array(lists), th))
+    """Unhealthy polls with their candidates."""
+    return with_candidates(unhealthy_polls(status, th), requests_dim, th, kind)
 
 
 def predicted_polls(status: DataFrame, requests_dim: DataFrame, th: Thresholds = Thresholds()) -> DataFrame:
@@ -115,31 +117,30 @@ def window_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     return _explode_candidates(polls, "cands", ["rps"])
 
 
-def _scored_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    polls = predicted_polls(_status(spark, base_dir), _requests(spark, base_dir))
-    return dc.candidate_rows(polls, "scored")
-
-
 def topsis_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Closeness of every clamped candidate to the ideal, for every weight preset."""
-    return dc.topsis(_scored_rows(spark, base_dir)).select(
-        "status_id", "preset", F.col("idx").cast("int").alias("idx"), "closeness"
-    )
+    ranked = dc.topsis(predicted_polls(_status(spark, base_dir), _requests(spark, base_dir)))
+    return ranked.select("status_id", "preset", F.inline("ranked")).select("status_id", "preset", F.col("idx").cast("int").alias("idx"), "closeness")
 
 
 SETTING = ("cpu", "memory", "pods")
 PREDICTED = ("pred_response_ms", "pred_cpu_pct", "pred_memory_pct")
 
 
-def best_settings(candidates: DataFrame, keep: tuple[str, ...] = SETTING + PREDICTED) -> DataFrame:
-    """Per poll the candidate closest to the ideal under default weights, with its ``keep`` columns."""
-    ranked = dc.topsis(candidates, {"default": WEIGHT_PRESETS["default"]}, keep=keep)
-    return dc.pick_best(ranked, "closeness").withColumn("idx", F.col("idx").cast("int"))
+def best_settings(
+    polls: DataFrame, arr: str = "scored", keep: tuple[str, ...] = SETTING + PREDICTED, key: str = "status_id", every_poll: bool = False
+) -> DataFrame:
+    """Per poll the candidate closest to the ideal under default weights, with its ``keep`` columns.
+
+    ``key`` may be a struct, to carry more columns of the poll. With ``every_poll``, polls without candidates stay, with NULLs.
+    """
+    ranked = dc.topsis(polls, arr, {"default": WEIGHT_PRESETS["default"]}, key=key, keep=keep)
+    return dc.pick_best(ranked, "closeness", key, every_poll).withColumn("idx", F.col("idx").cast("int"))
 
 
 def best_alternative(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per poll and weight preset, the candidate with the highest closeness."""
-    best = dc.pick_best(dc.topsis(_scored_rows(spark, base_dir)), "closeness")
+    best = dc.pick_best(dc.topsis(predicted_polls(_status(spark, base_dir), _requests(spark, base_dir))), "closeness")
     return best.select(
         "status_id", "preset", F.col("idx").cast("int").alias("idx"), "cpu", "memory", "pods", "closeness"
     )
@@ -152,26 +153,23 @@ def best_parameters_hpa(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def best_parameters_hpa_from(status: DataFrame, requests_dim: DataFrame) -> DataFrame:
     """Best setting with its predictions per unhealthy poll of ``status`` (default weights)."""
-    rows = dc.candidate_rows(predicted_polls(status, requests_dim), "scored")
-    return best_settings(rows).select("status_id", *SETTING, *PREDICTED)
+    return best_settings(predicted_polls(status, requests_dim)).select("status_id", *SETTING, *PREDICTED)
 
 
 def weighted_sum_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Alternative ranking by weighted sum of sum-normalised criteria, with the winner flagged."""
-    scores = dc.weighted_sum(_scored_rows(spark, base_dir))
+    scores = dc.weighted_sum(predicted_polls(_status(spark, base_dir), _requests(spark, base_dir)))
     return dc.flag_best(scores, "score").select("status_id", "preset", F.col("idx").cast("int").alias("idx"), "score", "best")
 
 
 def non_scalable_override(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replica decisions with databases and brokers pinned to one replica."""
-    s = _status(spark, base_dir)
-    return dc.non_scalable_override(dc.hpa_replicas(s), s)
+    return _status(spark, base_dir).select("status_id", "service", dc.replicas_or_one().alias("replicas"))
 
 
 def suppress_no_change(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replica decisions that change a service's replica count."""
-    s = _status(spark, base_dir)
-    return dc.suppress_no_change(dc.non_scalable_override(dc.hpa_replicas(s), s), s)
+    return dc.changed_replicas(_status(spark, base_dir))
 
 
 def _bias_corrected(status: DataFrame, requests_dim: DataFrame, th: Thresholds = Thresholds()) -> DataFrame:
@@ -218,8 +216,8 @@ def bias_correct_validate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def best_parameters_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Best bias-corrected nearby setting per unhealthy poll (default weights)."""
-    rows = dc.candidate_rows(_bias_corrected(_status(spark, base_dir), _requests(spark, base_dir)), "valid")
-    return best_settings(rows, SETTING).select("status_id", "idx", *SETTING, "closeness")
+    polls = _bias_corrected(_status(spark, base_dir), _requests(spark, base_dir))
+    return best_settings(polls, "valid", SETTING).select("status_id", "idx", *SETTING, "closeness")
 
 
 def scaling_round(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -228,18 +226,12 @@ def scaling_round(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def scaling_round_from(s: DataFrame, requests_dim: DataFrame) -> DataFrame:
-    """Scaling round over the polls of ``s`` with the parsed resource requests ``requests_dim``."""
-    judged = s.withColumn("state", dc.health_state())
-    best = best_parameters_hpa_from(s, requests_dim).select(
-        "status_id",
-        F.col("cpu").alias("new_cpu"),
-        F.col("memory").alias("new_memory"),
-        F.col("pods").alias("new_pods"),
-        "pred_response_ms",
-        "pred_cpu_pct",
-        "pred_memory_pct",
-    )
-    return judged.join(best, "status_id", "left").select(
+    """Scaling round over the polls of ``s`` with the parsed resource requests ``requests_dim``; all within each poll's row."""
+    polls = with_candidates(s.withColumn("state", dc.health_state()), requests_dim)
+    unhealthy = F.when(F.col("state").isin(UNHEALTHY_STATES), dc.with_predictions(F.col("cands"), F.col("rps")))
+    poll = F.struct("status_id", "namespace", "service", "polled_at", "state", "cpu_limit_m", "memory_limit_mi", F.col("pods").alias("current_pods"))
+    best = best_settings(polls.select(poll.alias("poll"), unhealthy.alias("scored")), key="poll", every_poll=True)
+    return best.select("poll.*", *SETTING, *PREDICTED).select(
         "status_id",
         "namespace",
         "service",
@@ -248,23 +240,21 @@ def scaling_round_from(s: DataFrame, requests_dim: DataFrame) -> DataFrame:
         F.col("state").isin("ok", "no_data").alias("healthy"),
         F.col("cpu_limit_m").alias("current_cpu"),
         F.col("memory_limit_mi").alias("current_memory"),
-        F.col("pods").alias("current_pods"),
-        "new_cpu",
-        "new_memory",
-        "new_pods",
-        "pred_response_ms",
-        "pred_cpu_pct",
-        "pred_memory_pct",
+        "current_pods",
+        F.col("cpu").alias("new_cpu"),
+        F.col("memory").alias("new_memory"),
+        F.col("pods").alias("new_pods"),
+        *PREDICTED,
     )
 
 
 def autoscaler_comparison_from(status: DataFrame, requests_dim: DataFrame) -> DataFrame:
     """Per service, what the best setting and the replica rule reserve on average, and how fast each is by the formula."""
     known = F.col("cpu_limit_m").isNotNull() & F.col("memory_limit_mi").isNotNull() & F.col("pods").isNotNull()
-    best = best_parameters_hpa_from(status.where(known), requests_dim).select(
-        "status_id", F.col("cpu").alias("_cpu"), F.col("memory").alias("_memory"), F.col("pods").alias("_pods"), "pred_response_ms"
-    )
-    polls = unhealthy_polls(status.where(known)).withColumn("_replicas", dc.replicas_needed()).join(best, "status_id")
+    unhealthy = predicted_polls(status.where(known), requests_dim)
+    poll = F.struct("namespace", "service", "cpu_limit_m", "memory_limit_mi", "pods", "rps", dc.replicas_needed().alias("_replicas"))
+    best = best_settings(unhealthy.select(poll.alias("poll"), "scored"), key="poll")
+    polls = best.select("poll.*", F.col("cpu").alias("_cpu"), F.col("memory").alias("_memory"), F.col("pods").alias("_pods"), "pred_response_ms")
     own = F.col("cpu_limit_m"), F.col("memory_limit_mi")
     settings = {
         "now": (*own, F.col("pods"), None),

@@ -17,6 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from capsight.operators import decide as dc
 from capsight.operators import models as md
 from capsight.operators import regressors as rg
 from capsight.operators import wrangle as wr
@@ -278,7 +279,7 @@ def model_decisions(polls: DataFrame, models: list[md.Model]) -> DataFrame:
     for c in PREDICTED:
         if c not in rows.columns:
             rows = rows.withColumn(c, F.lit(None).cast("double"))
-    return best_settings(rows).select("status_id", *SETTING, *PREDICTED, "closeness")
+    return best_settings(dc.candidate_arrays(rows.select("status_id", "idx", *SETTING, *PREDICTED))).select("status_id", *SETTING, *PREDICTED, "closeness")
 
 
 def _family_fit(spark: SparkSession, base_dir: str, algorithm: str) -> DataFrame:

@@ -62,13 +62,35 @@ def test_clamped_candidates_example(spark):
 
 
 def test_topsis_example(spark):
-    rows = dc.candidate_rows(dj.predicted_polls(_poll(spark), _requests(spark)), "scored")
-    ranked = dc.topsis(rows, {"default": [0.5, 0.1, 0.1, 0.1, 0.1, 0.1]})
-    closeness = [round(r.closeness, 6) for r in ranked.orderBy("idx").collect()]
+    polls = dj.predicted_polls(_poll(spark), _requests(spark))
+    ranked = dc.topsis(polls, presets={"default": [0.5, 0.1, 0.1, 0.1, 0.1, 0.1]})
+    closeness = [round(r.closeness, 6) for r in ranked.select(F.inline("ranked")).orderBy("idx").collect()]
     assert closeness == [0.747797, 0.39618, 0.779611, 0.358001, 0.641999, 0.220389, 0.60382, 0.252203]
     assert dc.pick_best(ranked, "closeness").first().idx == 2
 
 
+def test_scaling_round_example(spark):
+    polls = _poll(spark).union(_poll(spark, status_id=2, cpu_pct=60.0, response_ms=200.0)).union(_poll(spark, status_id=3, memory_pct=None))
+    polls = polls.union(_poll(spark, status_id=4, service="db", memory_pct=95.0, rps=0.0)).withColumn("polled_at", F.current_timestamp())
+    rows = {r.status_id: r for r in dj.scaling_round_from(polls, _requests(spark)).collect()}
+    assert {i: (r.state, r.healthy) for i, r in rows.items()} == {1: ("response", False), 2: ("ok", True), 3: ("no_data", True), 4: ("response", False)}
+    r = rows[1]
+    assert (r.current_cpu, r.current_memory, r.current_pods) == (400, 400, 1) and (r.new_cpu, r.new_memory, r.new_pods) == (700, 400, 2)
+    formula = dj.predictions(F.lit(700), F.lit(400), F.lit(2), F.lit(40.0))
+    assert spark.range(1).select(*formula.values()).first() == (r.pred_response_ms, r.pred_cpu_pct, r.pred_memory_pct)
+    assert all(rows[i].new_pods is None and rows[i].pred_cpu_pct is None for i in (2, 3))
+    # Without load the formula has no answer: every candidate ranks last, and the first one stands.
+    assert rows[4].new_pods is not None and rows[4].pred_cpu_pct is None
+
+
+@pytest.mark.parametrize("job", [dj.topsis_rank, dj.best_alternative, dj.weighted_sum_rank, dj.scaling_round, dj.best_parameters_window, dj.suppress_no_change])
+def test_polls_are_not_shuffled(spark, sf0001, job):
+    # The only exchange left removes repeated rows of the small requests table.
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert all("status_id" not in line and "deployment" in line for line in shuffles)
+
+
 def test_formula_example(spark):
     from capsight.functions.formula import predictions
 
