@@ -243,10 +243,6 @@ def _values(arr: str, field: str) -> Column:
     return F.transform(arr, lambda x: x[field].cast("double"))
 
 
-def _divided(arr: str, by: str) -> Column:
-    return F.transform(arr, lambda x: F.try_divide(x, F.col(by)))
-
-
 def topsis(
     polls: DataFrame,
     arr: str = "scored",
@@ -264,19 +260,17 @@ def topsis(
     """
     values = {c: _values(arr, c) for c, _ in criteria}
     p = polls.select(key, F.col(arr).alias("_c"), *[v.alias(f"_v_{c}") for c, v in values.items()])
-    norms = {c: F.sqrt(F.aggregate(f"_v_{c}", F.lit(0.0), lambda s, x: s + F.coalesce(x * x, F.lit(0.0)))) for c in values}
-    p = p.select("*", *[n.alias(f"_n_{c}") for c, n in norms.items()])
-    p = p.select(key, "_c", *[_divided(f"_v_{c}", f"_n_{c}").alias(f"_v_{c}") for c in values])
-    bounds = []
+    # The explode also keeps Spark from moving these into the lambdas below, where they would run once per candidate.
+    scalars = [F.sqrt(F.aggregate(f"_v_{c}", F.lit(0.0), lambda s, x: s + F.coalesce(x * x, F.lit(0.0)))).alias(f"_n_{c}") for c in values]
     for c, larger_better in criteria:
         hi, lo = F.array_max(f"_v_{c}"), F.array_min(f"_v_{c}")
-        bounds += [(hi if larger_better else lo).alias(f"_best_{c}"), (lo if larger_better else hi).alias(f"_worst_{c}")]
-    p = p.select("*", *bounds).select("*", F.explode(_preset_rows(presets)).alias("_p"))
+        scalars += [(hi if larger_better else lo).alias(f"_best_{c}"), (lo if larger_better else hi).alias(f"_worst_{c}")]
+    p = p.select("*", *scalars).select("*", F.explode(_preset_rows(presets)).alias("_p"))
 
     def dist(which: str, i: Column) -> Column:
         sq = F.lit(0.0)
         for k, c in enumerate(values):
-            d = F.col("_p.weights")[k] * (F.get(f"_v_{c}", i) - F.col(f"_{which}_{c}"))
+            d = F.col("_p.weights")[k] * F.try_divide(F.get(f"_v_{c}", i) - F.col(f"_{which}_{c}"), F.col(f"_n_{c}"))
             sq = sq + d * d
         return F.sqrt(sq)
 
@@ -318,16 +312,20 @@ def _best(score: str) -> Column:
     return F.array_max(keyed)["x"]
 
 
-def pick_best(ranked: DataFrame, score: str, key: str = "status_id", every_poll: bool = False) -> DataFrame:
-    """The highest-scored candidate per (key, preset), with its fields as columns.
+def pick_best(ranked: DataFrame, score: str, key: str = "status_id") -> DataFrame:
+    """The highest-scored candidate per (key, preset), with its fields as columns; NULLs for polls without candidates."""
+    return ranked.select(key, "preset", _best(score).alias("_b")).select(key, "preset", "_b.*")
+
+
+def ranked_rows(ranked: DataFrame, *columns: str) -> DataFrame:
+    """One row per candidate: the named columns of ``ranked`` and the candidate's fields.
 
-    Polls without candidates give no row, or one of NULLs with ``every_poll``.
+    An outer generator, since Spark puts a filter on the array's size before any other one and would rank twice.
     """
-    polls = ranked if every_poll else ranked.where(F.size("ranked") > 0)
-    return polls.select(key, "preset", _best(score).alias("_b")).select(key, "preset", "_b.*")
+    return ranked.select(*columns, F.inline_outer("ranked"))
 
 
 def flag_best(ranked: DataFrame, score: str, key: str = "status_id") -> DataFrame:
     """One row per candidate with its fields and ``best``: whether it has the highest score of its (key, preset)."""
-    rows = ranked.select(key, "preset", _best(score)["idx"].alias("_best"), "ranked").select(key, "preset", "_best", F.inline("ranked"))
+    rows = ranked_rows(ranked.select(key, "preset", _best(score)["idx"].alias("_best"), "ranked"), key, "preset", "_best")
     return rows.withColumn("best", F.col("idx") == F.col("_best")).drop("_best")

@@ -127,6 +127,23 @@ def fit_least_squares(m: Moments) -> np.ndarray:
     return beta
 
 
+def fit_unique(m: Moments) -> np.ndarray | None:
+    """Ordinary least squares with intercept, or None unless the rows determine every coefficient."""
+    p = m.xtx.shape[0] - 1
+    if m.n <= p:
+        return None
+    mean, y_mean = m.xtx[0, 1:] / m.n, m.xty[0] / m.n
+    spread = m.xtx[1:, 1:] - m.n * np.outer(mean, mean)
+    size = np.sqrt(np.clip(np.diag(spread), 0, None))
+    if (size <= 1e-7 * np.sqrt(np.diag(m.xtx)[1:])).any():  # a constant feature
+        return None
+    shape = spread / np.outer(size, size)
+    if p and np.linalg.eigvalsh(shape)[0] < 1e-10:
+        return None
+    slopes = np.linalg.solve(shape, (m.xty[1:] - m.n * mean * y_mean) / size) / size if p else np.empty(0)
+    return np.concatenate([[y_mean - slopes @ mean], slopes])
+
+
 def fit_bayesian_ridge(
     m: Moments, alpha_1: float, alpha_2: float, lambda_1: float, lambda_2: float, max_iter: int = 300, tol: float = 1e-3
 ) -> np.ndarray:

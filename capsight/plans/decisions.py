@@ -12,7 +12,7 @@ The ``*_SQL`` constants state the same results in DuckDB SQL.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from capsight.config import WEIGHT_PRESETS, Thresholds
@@ -120,7 +120,7 @@ def window_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
 def topsis_rank(spark: SparkSession, base_dir: str) -> DataFrame:
     """Closeness of every clamped candidate to the ideal, for every weight preset."""
     ranked = dc.topsis(predicted_polls(_status(spark, base_dir), _requests(spark, base_dir)))
-    return ranked.select("status_id", "preset", F.inline("ranked")).select("status_id", "preset", F.col("idx").cast("int").alias("idx"), "closeness")
+    return dc.ranked_rows(ranked, "status_id", "preset").select("status_id", "preset", F.col("idx").cast("int").alias("idx"), "closeness")
 
 
 SETTING = ("cpu", "memory", "pods")
@@ -134,8 +134,9 @@ def best_settings(
 
     ``key`` may be a struct, to carry more columns of the poll. With ``every_poll``, polls without candidates stay, with NULLs.
     """
+    polls = polls if every_poll else polls.where(F.size(arr) > 0)
     ranked = dc.topsis(polls, arr, {"default": WEIGHT_PRESETS["default"]}, key=key, keep=keep)
-    return dc.pick_best(ranked, "closeness", key, every_poll).withColumn("idx", F.col("idx").cast("int"))
+    return dc.pick_best(ranked, "closeness", key).withColumn("idx", F.col("idx").cast("int"))
 
 
 def best_alternative(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -293,6 +294,26 @@ def regression_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return g.select("namespace", "service", "n", "mse", r2.alias("r2"))
 
 
+def unhealthy_periods(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Periods in which a service kept missing its targets: first bad time, first good time after it, how slow it got.
+
+    Polls are first reduced to one row per service and time, so the window over a service holds as many rows as there
+    are polling times, however many polls it has. A period ends with the good time that follows it.
+    """
+    judged = _status(spark, base_dir).withColumn("state", dc.health_state()).where("state <> 'no_data'")
+    bad = F.col("state").isin(UNHEALTHY_STATES)
+    times = judged.groupBy("namespace", "service", "polled_at").agg(F.bool_or(bad).alias("bad"), F.max(F.when(bad, F.col("response_ms"))).alias("worst"))
+    before = Window.partitionBy("namespace", "service").orderBy("polled_at").rowsBetween(Window.unboundedPreceding, -1)
+    periods = times.withColumn("period", F.coalesce(F.count_if(~F.col("bad")).over(before), F.lit(0)))
+    found = periods.groupBy("namespace", "service", "period").agg(
+        F.min(F.when(F.col("bad"), F.col("polled_at"))).alias("started_at"),
+        F.max(F.when(~F.col("bad"), F.col("polled_at"))).alias("ended_at"),
+        F.count_if("bad").alias("bad_times"),
+        F.max("worst").alias("worst_response_ms"),
+    )
+    return found.where("bad_times > 0").drop("period")
+
+
 # --- reference SQL -------------------------------------------------------------------------
 
 _STATE_SQL = """CASE WHEN cpu_pct IS NULL OR memory_pct IS NULL OR response_ms IS NULL
@@ -316,6 +337,18 @@ FROM resource_requests
 
 RESOURCE_REQUESTS_DIM_SQL = _REQ_SQL
 
+UNHEALTHY_PERIODS_SQL = f"""
+WITH p AS (SELECT namespace, service, polled_at, response_ms, {_STATE_SQL} AS state FROM service_status),
+t AS (SELECT namespace, service, polled_at, bool_or(state <> 'ok') AS bad, max(response_ms) FILTER (WHERE state <> 'ok') AS worst
+      FROM p WHERE state <> 'no_data' GROUP BY ALL),
+good AS (SELECT * FROM t WHERE NOT bad),
+b AS (SELECT t.*, (SELECT min(g.polled_at) FROM good g WHERE g.namespace IS NOT DISTINCT FROM t.namespace
+                     AND g.service IS NOT DISTINCT FROM t.service AND g.polled_at > t.polled_at) AS ended_at
+      FROM t WHERE bad)
+SELECT namespace, service, min(polled_at) AS started_at, ended_at, count(*) AS bad_times, max(worst) AS worst_response_ms
+FROM b GROUP BY namespace, service, ended_at
+"""
+
 TARGET_HEALTH_SQL = f"""
 SELECT status_id, {_STATE_SQL} AS state, ({_STATE_SQL}) IN ('ok', 'no_data') AS healthy FROM service_status
 """

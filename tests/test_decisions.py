@@ -28,6 +28,7 @@ CASES = [
     (dj.weighted_sum_rank, dj.WEIGHTED_SUM_RANK_SQL),
     (dj.bias_correct_validate, dj.BIAS_CORRECT_VALIDATE_SQL),
     (dj.best_parameters_window, dj.BEST_PARAMETERS_WINDOW_SQL),
+    (dj.unhealthy_periods, dj.UNHEALTHY_PERIODS_SQL),
 ]
 
 
