@@ -172,10 +172,15 @@ def segments(words: int):
 
 
 def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of pairs (a, b, n_a, n_b), those whose overlap, counted by segment and summed, reaches the similarity."""
-    left = sets.select(F.col("node").alias("a"), "segment", F.col("grams").alias("grams_a"))
-    right = sets.select(F.col("node").alias("b"), "segment", F.col("grams").alias("grams_b"))
-    partial = pairs.join(left, "a").join(right, ["b", "segment"]).select("a", "b", "n_a", "n_b", F.size(F.array_intersect("grams_a", "grams_b")).alias("both"))
+    """Of pairs (a, b, n_a, n_b), those whose overlap, counted by segment and summed, reaches the similarity.
+
+    Each set is sent once to every ``b`` it is compared with; a ``b`` itself comes along as its own partner.
+    """
+    alone = pairs.select(F.col("b").alias("a"), "b", F.lit(0).alias("n_a"), F.lit(0).alias("n_b")).distinct()
+    sent = sets.select(F.col("node").alias("a"), "segment", "grams").join(pairs.unionByName(alone), "a")
+    own = sent.where("a = b").select("b", "segment", F.col("grams").alias("grams_b"))
+    both = F.size(F.array_intersect("grams", "grams_b"))
+    partial = sent.where("a != b").join(own, ["b", "segment"]).select("a", "b", "n_a", "n_b", both.alias("both"))
     return partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("both").alias("both")).where(F.col("both") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("both")) * percent)
 
 
@@ -193,10 +198,16 @@ def similarity_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     cut = docs.mapInArrow(cut_sets(words, fragments), from_arrow_schema(CUT)).repartitionById(fragments, F.col("fragment"))
     counted = stored(cut.mapInArrow(count_shared, from_arrow_schema(PARTIAL)).groupBy("base").applyInArrow(sum_shared, from_arrow_schema(COUNTED)), "documents-counted")
 
-    classes = counted.where("n > 0").groupBy("set_key").agg(F.min(F.struct("row", "doc_id")).alias("first"), F.max("n").alias("n"), F.max("shared").alias("shared"))
-    open_ = stored(classes.where(F.col("shared") * 100 >= F.col("n") * percent).select(F.col("first.row").alias("node"), F.col("first.doc_id").alias("doc_id"), "set_key"), "open-sets")
-    texts = docs.join(open_.withColumnRenamed("doc_id", "id"), F.col("doc_id").eqNullSafe(F.col("id"))).select("text", "node", "set_key")
-    sets = stored(texts.mapInArrow(segments(words), "node long, segment int, grams array<long>, sketch long").dropDuplicates(["node", "segment"]), "open-segments")
+    rows = counted.where("n > 0").groupBy("set_key", "doc_id").agg(F.min("row").alias("row"), F.max("n").alias("n"), F.max("shared").alias("shared"), F.count(F.lit(1)).alias("copies"))
+    classes = rows.groupBy("set_key").agg(F.min(F.struct("row", "doc_id", "copies")).alias("first"), F.max("n").alias("n"), F.max("shared").alias("shared"))
+    open_ = stored(classes.where(F.col("shared") * 100 >= F.col("n") * percent).select(F.col("first.row").alias("node"), F.col("first.doc_id").alias("id"), "set_key", "first.copies"), "open-sets")
+    texts = docs.join(open_, F.col("doc_id").eqNullSafe(F.col("id"))).select("text", "node", "set_key", "copies")
+
+    def cut_open(of: DataFrame) -> DataFrame:
+        return of.select("text", "node", "set_key").mapInArrow(segments(words), "node long, segment int, grams array<long>, sketch long")
+
+    # Only sets whose document is there several times need their repeats removed.
+    sets = stored(cut_open(texts.where("copies = 1")).unionByName(cut_open(texts.where("copies > 1")).dropDuplicates(["node", "segment"])), "open-segments")
     links = _links(sets, percent)
 
     labels = connected_components(links).withColumnRenamed("node", "row").join(counted.select("row", "set_key"), "row").select("set_key", "component")
@@ -221,6 +232,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     reach = f"least(u, u_b) * 100 >= (n + n_b - least(u, u_b)) * {percent}"
     near = heads.join(typical, "gram").select("node", "n", "u", "t.*").where(f"node != -minus and {reach}")
     star = near.groupBy("node", "n").agg(F.max(F.struct("part", "minus", "n_b")).alias("t")).select(F.col("node").alias("a"), (-F.col("t.minus")).alias("b"), F.col("n").alias("n_a"), F.col("t.n_b").alias("n_b"))
+    star = stored(star, "typical-pairs")  # its size decides how it is joined
     first = stored(similar(star, sets, percent).select("a", "b"), "first-links")
 
     placed = heads.join(connected_components(first), "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -233,6 +245,7 @@ def _links(sets: DataFrame, percent: int) -> DataFrame:
     apart = " + ".join(f"bit_count(s{k} ^ t{k})" for k in pairs)
     close = f"({apart}) * {100 + percent} <= (n + n_b) * {100 - percent}"
     rest = left.join(right, "gram").where(f"component < other and {reach} and {close}").select(F.col("node").alias("a"), "b", F.col("n").alias("n_a"), "n_b").distinct()
+    rest = stored(rest, "remaining-pairs")
     return first.unionByName(similar(rest, sets, percent).select("a", "b"))
 
 
