@@ -5,7 +5,11 @@ from __future__ import annotations
 import html
 import re
 
-from capsight.llm.html_extraction import main_text, page_texts
+import time
+
+import pytest
+
+from capsight.llm.html_extraction import main_text, matched, page_texts, parse
 
 
 def test_sample_pages(spark, sf001, odd):
@@ -43,3 +47,27 @@ def test_copies_of_a_page_keep_their_text(spark):
     for i, text in got.items():
         n = 0 if i >= 200 else 1 if i < 190 else i
         assert text == f"Title {n} Story {n} By the paper"
+
+
+@pytest.mark.parametrize("page,text", [
+    ("<article><h1>Title {0}</h1><p>Lead {0}</p><div class=body><p>Long story {0} of many words</p></div></article><p>Offer of the day</p>", "Title {0} Lead {0} Long story {0} of many words"),
+    ("<div class='has-sidebar'><article><p>Story {0}</p></article><div class=sidebar>Latest {0}</div></div>", "Story {0}"),
+    ("<article><p>Story {0}</p><p class='share-price'>Shares rose by {0}</p><div class=comments>Nice {0}!</div></article>", "Story {0} Shares rose by {0}"),
+    ("<div class=page><h1>Title {0}</h1><div class=text><p>Story {0} goes on and on</p></div></div><div class=site-footer>Visitor {0}</div>", "Title {0} Story {0} goes on and on"),
+    ("<div class=comments><main><header>Title {0}</header><p>Story {0}</p></main></div>", "Title {0} Story {0}"),
+    ("<article>" + "<div>" * 400 + "<nav>Menu</nav>Story {0}" + "</div>" * 400 + "</article>", "Story {0}"),
+])
+def test_no_text_of_the_article_is_lost(spark, page, text):
+    pages = spark.createDataFrame([(i, "http://a.b/x", page.format(i)) for i in range(30)], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in main_text(pages).collect()} == {i: text.format(i) for i in range(30)}
+
+
+def test_long_pages_take_seconds():
+    start = time.perf_counter()
+    long = "<body><article>" + "".join(f"<p>Paragraph {k} of {{0}}</p>" for k in range(10_000)) + "<p>By the paper</p></article>"
+    trees = [parse(long.format(i)) for i in range(2)] + [parse(long.format(3).replace("<p>Paragraph 7 of", "<h2>Part</h2><p>Paragraph 7 of"))]
+    size, pairs = matched(*trees[:2])
+    assert size == len(pairs) == 10_004 and all(x.place == y.place for x, y in pairs)
+    assert matched(*trees[1:])[0] == 10_004
+    assert len(parse("<p " * 50_000 + "<a href='" * 50_000 + "end").text()) > 100_000
+    assert time.perf_counter() - start < 30
