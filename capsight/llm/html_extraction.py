@@ -216,6 +216,7 @@ def grouped(pages: DataFrame) -> DataFrame:
     """
     marked = pages.withColumn("digest", F.xxhash64("html"))
     large = marked.groupBy("host").agg(F.count_distinct("digest").alias("n")).where(F.col("n") >= 2 * TOGETHER).select("host", F.floor(F.col("n") / TOGETHER).alias("parts"))
+    large = stored(large, "large-hosts")  # its size decides how it is joined
     part = F.coalesce(F.pmod(F.xxhash64("digest"), F.col("parts")), F.lit(0))
     once = marked.select("host", "digest", "html").mapInArrow(without_copies, "host string, digest long, html string")
     return once.join(large, "host", "left").select("host", part.alias("part"), "digest", "html").repartition("host", "part").sortWithinPartitions("host", "part", "digest")
