@@ -24,17 +24,18 @@ import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from capsight.llm.components import connected_components
 from capsight.llm.tables import corpus_table, stored
 
-PIECE_BYTES = 16 << 20  # text whose n-grams are held at once
+PIECE_BYTES = 8 << 20  # text whose n-grams are held at once
 PIECE_ROWS = 0xFFFF  # so that a row of a piece fits 16 bits
 NO_OWNER = 0xFFFF
 SEGMENTS = 16  # fragments of a set when pairs are compared
+FILTER_BITS = 1 << 23  # 1 MB, whatever the number of documents
 
 
 def gram_set(text: str | None, words: int) -> np.ndarray:
@@ -184,6 +185,22 @@ def similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return partial.groupBy("a", "b", "n_a", "n_b").agg(F.sum("both").alias("both")).where(F.col("both") * 100 >= (F.col("n_a") + F.col("n_b") - F.col("both")) * percent)
 
 
+def perhaps_in(rows: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """``rows`` without most of those whose ``column`` is not among ``keys``, so that a join after it moves less text.
+
+    Hashes of the keys set bits in maps of FILTER_BITS bits in all, which bounds what is broadcast. Very many
+    keys fill them, and then all rows pass.
+    """
+
+    def place(name: str) -> Column:
+        return F.pmod(F.xxhash64(name), F.lit(FILTER_BITS)) + 1
+
+    maps = keys.groupBy(F.bitmap_bucket_number(place(key)).alias("_map")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place(key))).alias("_bits"))
+    found = rows.withColumns({"_map": F.bitmap_bucket_number(place(column)), "_at": F.bitmap_bit_position(place(column))}).join(F.broadcast(maps), "_map")
+    byte = "conv(hex(substring(_bits, cast(_at div 8 as int) + 1, 1)), 16, 10)"
+    return found.where(F.expr(f"shiftright(cast({byte} as int), cast(_at % 8 as int)) & 1 = 1")).select(*rows.columns)
+
+
 def similarity_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every row of ``docs`` (doc_id, text).
 
@@ -201,7 +218,7 @@ def similarity_groups(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     rows = counted.where("n > 0").groupBy("set_key", "doc_id").agg(F.min("row").alias("row"), F.max("n").alias("n"), F.max("shared").alias("shared"), F.count(F.lit(1)).alias("copies"))
     classes = rows.groupBy("set_key").agg(F.min(F.struct("row", "doc_id", "copies")).alias("first"), F.max("n").alias("n"), F.max("shared").alias("shared"))
     open_ = stored(classes.where(F.col("shared") * 100 >= F.col("n") * percent).select(F.col("first.row").alias("node"), F.col("first.doc_id").alias("id"), "set_key", "first.copies"), "open-sets")
-    texts = docs.join(open_, F.col("doc_id").eqNullSafe(F.col("id"))).select("text", "node", "set_key", "copies")
+    texts = perhaps_in(docs, "doc_id", open_, "id").join(open_, F.col("doc_id").eqNullSafe(F.col("id"))).select("text", "node", "set_key", "copies")
 
     def cut_open(of: DataFrame) -> DataFrame:
         return of.select("text", "node", "set_key").mapInArrow(segments(words), "node long, segment int, grams array<long>, sketch long")

@@ -6,7 +6,7 @@ import random
 import re
 
 from capsight.llm.components import connected_components
-from capsight.llm.ngram_join import similar_documents, similarity_groups
+from capsight.llm.ngram_join import perhaps_in, similar_documents, similarity_groups
 
 
 def by_hand(rows, words, percent):
@@ -55,6 +55,21 @@ def test_near_copies_and_odd_rows(spark):
         assert sorted(map(tuple, similarity_groups(docs, words_, percent).collect())) == by_hand(rows, words_, percent)
 
 
+def test_filter_keeps_all_keys_and_few_others(spark):
+    rows = spark.range(20_000).selectExpr("nullif(id, 7) as i", "'t' as text")
+    kept = perhaps_in(rows, "i", rows.where("i % 50 = 3 or i is null").selectExpr("i as k"), "k")
+    ids = {r.i for r in kept.collect()}
+    assert {None, *range(3, 20_000, 50)} <= ids and len(ids) < 500 and kept.columns == ["i", "text"]
+
+
+def test_repeated_rows_count_once(spark):
+    # Made-up texts: two similar documents, each stored several times.
+    a, b = (" ".join(f"w{k}" for k in range(60)) + end for end in (" x", " y"))
+    docs = spark.createDataFrame([(5, a)] * 3 + [(9, b)] * 4 + [(9, "other text here")] * 2, "doc_id long, text string").repartition(4)
+    got = sorted(map(tuple, similarity_groups(docs, 4, 85).collect()))
+    assert got == [(5, 58, 5)] * 3 + [(9, 1, 9)] * 2 + [(9, 58, 5)] * 4
+
+
 def test_empty_table(spark):
     assert similarity_groups(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
