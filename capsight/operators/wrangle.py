@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from capsight.functions.columns import dash_token, empty_to_null, nan_to_null, workload_from_pod
+from capsight.functions.columns import dash_token, empty_to_null, join_nullsafe, nan_to_null, workload_from_pod
 from capsight.sources.schemas import DERIVED_METRIC_NAMES
 
 
@@ -215,18 +215,20 @@ def pivot_by_time(derived: DataFrame) -> DataFrame:
     return metric_means(clean_derived(derived), ["run_id", "timestamp"])
 
 
-def datapoint_number(derived: DataFrame) -> DataFrame:
+def datapoint_number(derived: DataFrame, slice_s: int = 600) -> DataFrame:
     """1-based position of each derived sample within (run_id, iteration) in time order.
 
-    A run/iteration holds one benchmark step (minutes of 10 s samples), so the
-    window partition is bounded by the step length, not by the table size.
+    Samples are numbered within slices of time, and a running sum over the slices' counts adds those before. So a task holds one
+    slice, however long a run lasts.
     """
-    w = Window.partitionBy("run_id", "iteration").orderBy(
-        F.col("timestamp").asc(), F.col("metric").asc(), F.col("pod").asc_nulls_first(), F.col("value").asc_nulls_first()
-    )
-    return derived.select(
-        "run_id", "iteration", "timestamp", "metric", "pod", "value", F.row_number().over(w).cast("bigint").alias("datapoint")
-    )
+    slice_ = F.coalesce(F.floor(F.col("timestamp") / slice_s), F.lit(-(1 << 62)))
+    rows = derived.select("run_id", "iteration", "timestamp", "metric", "pod", "value", slice_.alias("_slice"))
+    keys = ["run_id", "iteration", "_slice"]
+    earlier = Window.partitionBy("run_id", "iteration").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = rows.groupBy(*keys).count().select(*keys, F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before"))
+    w = Window.partitionBy(*keys).orderBy("timestamp", "metric", "pod", "value")
+    numbered = join_nullsafe(rows.withColumn("_number", F.row_number().over(w)), starts, keys)
+    return numbered.select("run_id", "iteration", "timestamp", "metric", "pod", "value", (F.col("_before") + F.col("_number")).alias("datapoint"))
 
 
 def run_ordinal(runs: DataFrame, kind: str = "dataset") -> DataFrame:

@@ -318,7 +318,26 @@ RIDGE_GRID = {
 }
 
 
-def grid_search_cv(spark: SparkSession, base_dir: str, folds: int = 5, grid: dict | None = None) -> DataFrame:
+def grid_search_cv(spark: SparkSession, base_dir: str, folds: int = 5) -> DataFrame:
+    """Cross-validated search of the settings of the ridge, kernel and neural families per target, scored by mean R2.
+
+    ``rank`` orders the settings of a family and target; those that a second heat trained longer (``effort``) come first.
+    """
+    store = scratch_path(spark, "models")
+    write_split_store(spark, base_dir, store)
+    train = read_split(spark, store).where("split = 'train'").withColumn("fold", md.fold_column(["run_id", "iteration"], folds))
+    found = [r for algorithm in rg.SEARCHED for r in rg.search_family(train, algorithm, folds)]
+    schema = "algorithm string, target string, parameters map<string,double>, mean_r2 double, folds long, effort int"
+    columns = [c.split()[0] for c in schema.split(", ")]
+    searched = spark.createDataFrame([tuple(r[c] for c in columns) for r in found], schema)
+    ridge = ridge_search(spark, base_dir, folds)
+    names = F.create_map(*[x for k in RIDGE_GRID for x in (F.lit(k), F.col(k))])
+    both = ridge.select(F.lit("bayesian_ridge").alias("algorithm"), "target", names.alias("parameters"), "mean_r2", F.col("folds").cast("long"), F.lit(1).alias("effort"))
+    order = Window.partitionBy("algorithm", "target").orderBy(F.desc("effort"), F.col("mean_r2").desc_nulls_last(), F.map_values("parameters"))
+    return both.unionByName(searched).withColumn("rank", F.row_number().over(order))
+
+
+def ridge_search(spark: SparkSession, base_dir: str, folds: int = 5, grid: dict | None = None) -> DataFrame:
     """Five-fold cross-validated search of the ridge priors per target, scored by mean R2.
 
     Fold statistics come from one aggregate grouped by fold. The parameter grid

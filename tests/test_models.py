@@ -69,13 +69,35 @@ def test_scaled_values_in_unit_range_on_train(spark, sf001):
 
 def test_small_grid_search(spark, sf001):
     grid = {"lambda_1": [1.0, 1024.0], "lambda_2": [4.0], "alpha_1": [1.0], "alpha_2": [0.1]}
-    df = mj.grid_search_cv(spark, sf001, grid=grid)
+    df = mj.ridge_search(spark, sf001, grid=grid)
     assert df.count() == 2 * 3
 
 
 def test_grid_search_keeps_every_setting(spark, sf0001):
     grid = {"lambda_1": [1.0, 4.0, 1024.0], "lambda_2": [1.0, 2.0, 4.0], "alpha_1": [1.0, 2.0], "alpha_2": [0.1]}
-    assert mj.grid_search_cv(spark, sf0001, grid=grid).count() == 18 * 3
+    assert mj.ridge_search(spark, sf0001, grid=grid).count() == 18 * 3
+
+
+def test_search_covers_every_family(spark, sf001):
+    rows = mj.grid_search_cv(spark, sf001).collect()
+    settings = {a: {str(r.parameters) for r in rows if r.algorithm == a} for a in ("bayesian_ridge", "kernel", "neural")}
+    assert [len(s) for s in settings.values()] == [16_900, 10, 20]
+    for a in settings:
+        best = [r for r in rows if r.algorithm == a and r.rank == 1]
+        assert len(best) == 3 and all(r.mean_r2 is not None for r in best)
+
+
+def test_searched_setting_is_no_worse_than_the_default(spark):
+    rows = _made_up_rows(spark).withColumn("fold", F.pmod("iteration", F.lit(5)))
+    xy = {part: np.array([r.scaled for r in rows.where(F.col("split") == part).orderBy("iteration").collect()]) for part in ("train", "test")}
+
+    def error(**setting):
+        guess = md.predict_scaled("kernel", rg.fit_kernel(xy["train"][:, :-1], xy["train"][:, -1], **setting), xy["test"][:, :-1])
+        return ((guess - xy["test"][:, -1]) ** 2).mean()
+
+    found = rg.search_family(rows.where("split = 'train'"), "kernel")
+    assert len(found) == 10 and len([r for r in found if r["effort"] == 50]) == 4
+    assert error(**max(found, key=lambda r: (r["effort"], r["mean_r2"]))["parameters"]) <= 1.01 * error()
 
 
 def _made_up_rows(spark, n=400):
