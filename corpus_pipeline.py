@@ -2,53 +2,56 @@
 
 Each stage is a function ``(spark, docs, folder) -> DataFrame``. All but the last return the columns of
 ``documents``; ``run`` writes every stage's rows and reads them again, so that a lost
-executor never costs more than the stage at work.
+executor never costs more than the stage at work. Nulls are handled as the operators say, documents without an id
+stay, extra columns keep their values, and an empty table gives an empty result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from capsight.llm import exact_dedup, mixing, ngram_join, packing, quality
 from capsight.llm.tables import corpus_table, stored
 
 
-def numbered(docs: DataFrame) -> DataFrame:
-    """Add ``_key``: the document's id or, without one, a number made from its text that is larger than usual ids."""
+def whole(docs: DataFrame, **added: Column | str) -> DataFrame:
+    """Each document as a struct ``doc`` next to the ``added`` columns, so that none of its own can clash with them."""
+    return docs.select(F.struct("*").alias("doc"), *[F.col(c).alias(n) if isinstance(c, str) else c.alias(n) for n, c in added.items()])
+
+
+def key() -> Column:
+    """The document's id or, without one, a number made from its text that is larger than usual ids."""
     own = F.xxhash64(F.coalesce("text", F.lit(""))).bitwiseAND(F.lit((1 << 62) - 1)).bitwiseOR(F.lit(1 << 62))
-    return docs.withColumn("_key", F.coalesce("doc_id", own))
+    return F.coalesce("doc_id", own)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the grading model, fitted on the folder's labels, finds toxic or poor."""
     model = quality.fit_grades(docs, corpus_table(spark, folder, "labels"))
-    return quality.graded(docs, model).where(F.col("rated.good_probability") >= quality.LEAST).select(docs.columns)
+    return quality.graded(whole(docs, text="text"), model).where(F.col("rated.good_probability") >= quality.LEAST).select("doc.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents with equal text only the one with the largest id stays, once."""
-    kept = exact_dedup.exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("_id"), F.col("digest").alias("_digest")).distinct()
-    keys = ["doc_id", "digest"]
-    named = docs.withColumn("digest", exact_dedup.sha256_hex(F.coalesce("text", F.lit(""))))
-    same = (F.col("digest") == F.col("_digest")) & F.col("doc_id").eqNullSafe(F.col("_id"))
-    return named.join(kept, same, "left_semi").dropDuplicates(keys).select(docs.columns)
+    kept = exact_dedup.exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("digest").alias("kept_digest")).distinct()
+    named = whole(docs, id="doc_id", digest=exact_dedup.sha256_hex(F.coalesce("text", F.lit(""))))
+    same = (F.col("digest") == F.col("kept_digest")) & F.col("id").eqNullSafe(F.col("kept_id"))
+    return named.join(kept, same, "left_semi").dropDuplicates(["id", "digest"]).select("doc.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of documents linked by shared word sequences only the one with the smallest id stays."""
-    named = numbered(docs)
-    groups = ngram_join.similarity_groups(named.withColumn("doc_id", F.col("_key")))
-    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("_key")).distinct()
-    return named.join(kept, "_key", "left_semi").select(docs.columns)
+    groups = ngram_join.similarity_groups(docs.withColumn("doc_id", key()))
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias("key")).distinct()
+    return whole(docs, key=key()).join(kept, "key", "left_semi").select("doc.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each source's share; a document that is taken twice has two rows."""
-    named = numbered(docs)
-    mixed = mixing.mixed_sources(named.withColumn("doc_id", F.col("_key"))).where("copies > 0")
-    copies = mixed.groupBy(F.col("doc_id").alias("_key")).agg(F.max("copies").alias("_copies"))
-    return named.join(copies, "_key").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    mixed = mixing.mixed_sources(docs.withColumn("doc_id", key())).where("copies > 0")
+    copies = mixed.groupBy(F.col("doc_id").alias("key")).agg(F.max("copies").alias("copies"))
+    return whole(docs, key=key()).join(copies, "key").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies")))).select("doc.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
