@@ -19,6 +19,18 @@ def test_stages_on_sample_documents(spark, sf0001):
     assert 0.5 * before < docs.select("doc_id").distinct().count() < before
 
 
+def test_extra_columns_keep_their_values(spark, sf0001):
+    docs = spark.read.parquet(f"{sf0001}/documents.parquet").limit(60)
+    extra = ["digest", "rated", "key", "copies", "copy", "id", "doc"]
+    docs = docs.selectExpr("*", *[f"concat('{c}', doc_id) as {c}" for c in extra])
+    for rows in (docs, docs.limit(0)):
+        for name, stage in corpus_pipeline.STAGES[:-1]:
+            out = stage(spark, rows, sf0001)
+            assert out.columns == docs.columns, name
+            for r in out.collect():
+                assert [r[c] for c in extra] == [f"{c}{r.doc_id}" for c in extra], name
+
+
 def test_run_on_odd_documents(spark, odd):
     out = corpus_pipeline.run(spark, odd)
     assert out.groupBy("sequence_id").sum("length").agg({"sum(length)": "max"}).first()[0] <= 1024
