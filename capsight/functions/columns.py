@@ -24,11 +24,6 @@ def dash_token(name: Column, index: int) -> Column:
     return F.get(F.split(name, "-"), index)
 
 
-def workload_of(pod: Column, deployment: Column) -> Column:
-    """Workload of a derived sample: from the pod, or from the run's deployment when the pod is missing."""
-    return F.when(pod.isNull() | (pod == ""), dash_token(deployment, 1)).otherwise(workload_from_pod(pod))
-
-
 def normalise_metric_name(name: Column) -> Column:
     """Safe lower-case identifier: keep ASCII letters, digits, space and '_'; rstrip; space -> '_'; lower."""
     kept = F.regexp_replace(name, r"[^a-zA-Z0-9 _]", "")
@@ -60,11 +55,6 @@ def memory_mebibytes(q: Column) -> Column:
     )
 
 
-def epoch_seconds(ts: Column) -> Column:
-    """Timestamp -> epoch seconds as double (microsecond precision)."""
-    return F.unix_micros(ts) / F.lit(1_000_000.0)
-
-
 def join_nullsafe(left, right, keys: list[str], how: str = "inner"):
     """Equi-join on ``keys`` where NULL matches NULL (label columns use NULL for 'absent')."""
     r = right.select(*[right[c].alias(f"_r_{c}") if c in keys else right[c] for c in right.columns])
