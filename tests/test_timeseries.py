@@ -169,3 +169,15 @@ def test_one_scan_feeds_all_derived_series(spark, sf0001):
     for job in (tj.status_vector, tj.derive_metrics_from_telemetry):
         plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
         assert plan.count("received_at") <= 1 and plan.count("Relation [run_id") <= 2
+
+
+@pytest.fixture
+def samples_in_small_tasks(spark, sf0001, monkeypatch):
+    """A table of samples for which the row limit of a task asks for 20 tasks."""
+    samples = Tables(spark, sf0001).telemetry_samples
+    monkeypatch.setattr(ts_ops, "ROWS_PER_TASK", -(-samples.count() // 20))
+    return samples
+
+
+def test_steps_spread_over_more_tasks_as_samples_grow(samples_in_small_tasks):
+    assert ts_ops.latest_per_step(samples_in_small_tasks, 10).rdd.getNumPartitions() == 20
