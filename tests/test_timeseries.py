@@ -181,3 +181,8 @@ def samples_in_small_tasks(spark, sf0001, monkeypatch):
 
 def test_steps_spread_over_more_tasks_as_samples_grow(samples_in_small_tasks):
     assert ts_ops.latest_per_step(samples_in_small_tasks, 10).rdd.getNumPartitions() == 20
+
+
+def test_use_per_step_spreads_over_the_given_tasks(samples_in_small_tasks):
+    steps = ts_ops.latest_per_step(samples_in_small_tasks, 60)
+    assert tj.use_per_step(steps, ts_ops.tasks_for(samples_in_small_tasks)).rdd.getNumPartitions() == 20
