@@ -186,3 +186,7 @@ def test_steps_spread_over_more_tasks_as_samples_grow(samples_in_small_tasks):
 def test_use_per_step_spreads_over_the_given_tasks(samples_in_small_tasks):
     steps = ts_ops.latest_per_step(samples_in_small_tasks, 60)
     assert tj.use_per_step(steps, ts_ops.tasks_for(samples_in_small_tasks)).rdd.getNumPartitions() == 20
+
+
+def test_latency_counts_spread_over_more_tasks_as_samples_grow(samples_in_small_tasks):
+    assert tj.latency_quantiles_from(samples_in_small_tasks).rdd.getNumPartitions() == 20
