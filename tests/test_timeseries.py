@@ -190,3 +190,7 @@ def test_use_per_step_spreads_over_the_given_tasks(samples_in_small_tasks):
 
 def test_latency_counts_spread_over_more_tasks_as_samples_grow(samples_in_small_tasks):
     assert tj.latency_quantiles_from(samples_in_small_tasks).rdd.getNumPartitions() == 20
+
+
+def test_irates_spread_over_more_tasks_as_samples_grow(samples_in_small_tasks):
+    assert ts_ops.counter_rates(samples_in_small_tasks).select("ts", "irate").rdd.getNumPartitions() == 20
