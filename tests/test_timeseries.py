@@ -194,3 +194,7 @@ def test_latency_counts_spread_over_more_tasks_as_samples_grow(samples_in_small_
 
 def test_irates_spread_over_more_tasks_as_samples_grow(samples_in_small_tasks):
     assert ts_ops.counter_rates(samples_in_small_tasks).select("ts", "irate").rdd.getNumPartitions() == 20
+
+
+def test_rates_spread_over_more_tasks_as_samples_grow(samples_in_small_tasks):
+    assert ts_ops.counter_rates(samples_in_small_tasks).select("ts", "rate").rdd.getNumPartitions() == 20
