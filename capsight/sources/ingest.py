@@ -23,6 +23,7 @@ from pyspark.sql.types import (
 )
 
 from capsight.functions.columns import empty_to_null, nan_to_null
+from capsight.operators.series import tasks_for
 from capsight.sources.schemas import DERIVED_METRIC_NAMES
 
 
@@ -94,7 +95,8 @@ def clean_telemetry_samples(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.isnan("value"), "NaN value")
     )
     clean, bad = split_by_reason(samples, reason)
-    return clean.distinct(), bad
+    # Equal rows meet in tasks of bounded size; a scan's tasks would keep every row they read.
+    return clean.repartition(tasks_for(samples), *samples.columns).distinct(), bad
 
 
 # --- derived metrics -----------------------------------------------------------------------

@@ -37,6 +37,15 @@ def test_quarantine_accounts_for_every_row(spark, odd):
     assert clean.count() + bad.count() == raw.count() - removed_repeats
 
 
+def test_repeats_are_dropped_in_more_tasks_as_samples_grow(spark, sf0001, monkeypatch):
+    from capsight.operators import series
+
+    raw = Tables(spark, sf0001).telemetry_samples
+    monkeypatch.setattr(series, "ROWS_PER_TASK", -(-raw.count() // 20))
+    clean, _ = ig.clean_telemetry_samples(raw)
+    assert clean.rdd.getNumPartitions() == 20
+
+
 def test_outputs_are_partitioned_by_run(spark, sf0001):
     out = tempfile.mkdtemp(prefix="ingest-test-")
     ij.ingest_request_log_to(spark, sf0001, out)
