@@ -198,3 +198,7 @@ def test_irates_spread_over_more_tasks_as_samples_grow(samples_in_small_tasks):
 
 def test_rates_spread_over_more_tasks_as_samples_grow(samples_in_small_tasks):
     assert ts_ops.counter_rates(samples_in_small_tasks).select("ts", "rate").rdd.getNumPartitions() == 20
+
+
+def test_step_grid_spreads_over_more_tasks_as_samples_grow(samples_in_small_tasks):
+    assert ts_ops.step_grid_eval(samples_in_small_tasks).rdd.getNumPartitions() == 20
