@@ -202,3 +202,26 @@ def test_rates_spread_over_more_tasks_as_samples_grow(samples_in_small_tasks):
 
 def test_step_grid_spreads_over_more_tasks_as_samples_grow(samples_in_small_tasks):
     assert ts_ops.step_grid_eval(samples_in_small_tasks).rdd.getNumPartitions() == 20
+
+
+def test_status_spreads_over_more_tasks_as_samples_grow(spark, sf0001, samples_in_small_tasks):
+    assert tj.status_vector_from(samples_in_small_tasks, Tables(spark, sf0001).resource_requests).rdd.getNumPartitions() == 20
+
+
+@pytest.fixture
+def samples_in_tiny_tasks(spark, sf0001, monkeypatch):
+    """A table of samples for which the row limit of a task asks for 1000 tasks."""
+    samples = Tables(spark, sf0001).telemetry_samples
+    monkeypatch.setattr(ts_ops, "ROWS_PER_TASK", samples.count() // 1000)
+    return samples
+
+
+def assert_sorts_once_in_200_tasks(df):
+    """No more partitions than Spark writes without sorting what it reads, and no hash table of all points."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" not in plan and plan.count(" Sort [") == 1
+    assert df.rdd.getNumPartitions() == 200
+
+
+def test_steps_sort_once(samples_in_tiny_tasks):
+    assert_sorts_once_in_200_tasks(ts_ops.latest_per_step(samples_in_tiny_tasks, 60))
