@@ -225,3 +225,7 @@ def assert_sorts_once_in_200_tasks(df):
 
 def test_steps_sort_once(samples_in_tiny_tasks):
     assert_sorts_once_in_200_tasks(ts_ops.latest_per_step(samples_in_tiny_tasks, 60))
+
+
+def test_rates_sort_once(samples_in_tiny_tasks):
+    assert_sorts_once_in_200_tasks(ts_ops.counter_rates(samples_in_tiny_tasks))
