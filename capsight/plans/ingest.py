ingest_telemetry_samples: shuffle the samples once

Symptom: Ingesting samples moved every full row through two shuffles, many times the size of the table.
Evidence: Over 7.4 million samples (0.05 GB) the rows were hashed by all columns to drop repeats, 409 MB, and then dealt out again by run to write the files, another 409 MB.
Fix: Split the rows into ranges of run, metric, pod and time. Equal rows fall into the same range, and the sort that the files need also brings repeats together, so the second shuffle and the hash tables are gone. Finding the ranges takes one more scan of the table.
Effect: at 1 GB of input CPU 1182 -> 1128 s, shuffle 10.08 -> 2.85 GB, spill 0.00 -> 0.00 GB, read 1.65 -> 2.12 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 302 -> 117 MB; at 6 GB of input CPU 5865 -> 4939 s, shuffle 61.51 -> 17.72 GB, spill 0.00 -> 0.00 GB, read 10.82 -> 12.95 GB, longest task 17 -> 22 s, peak JVM execution memory of a task 1409 -> 705 MB; with hot keys, at 1 GB of input CPU 1211 -> 975 s, shuffle 10.19 -> 3.00 GB, spill 0.00 -> 0.00 GB, read 1.73 -> 2.23 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 268 -> 151 MB.

@@ -30,7 +30,7 @@ def ingest_telemetry_samples_to(spark: SparkSession, base_dir: str, out_dir: str
     # Files sorted by metric and series: per-metric jobs over the clean table read only their row groups.
     return _run(
         spark, ig.clean_telemetry_samples(Tables(spark, base_dir).telemetry_samples), out_dir,
-        cluster_by=["metric_name", "pod", "ts"],
+        cluster_by=ig.SAMPLE_ORDER,
     )
 
 

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     ArrayType,
@@ -27,6 +27,24 @@ from capsight.operators.series import tasks_for
 from capsight.sources.schemas import DERIVED_METRIC_NAMES
 
 
+def arranged(clean: DataFrame, partition_by: str | None, cluster_by: list[str] | None) -> DataFrame:
+    """The clean rows, placed so that each run gets few, evenly sized files.
+
+    Rows mostly arrive hashed by whole row (the de-duplication shuffle), so every
+    task would hold every run and write one small file per run. A rebalance on the
+    partition column prevents that: adaptive execution splits a large run over
+    several tasks and merges small ones.
+    ``cluster_by`` is for rows that arrive in ranges of the partition column and
+    these columns, which need no other shuffle. It sorts the rows of each file, so
+    that Parquet row-group statistics let later scans that filter on those columns
+    (one metric, one series) skip the row groups of every other value.
+    """
+    if cluster_by:
+        # The partition column leads, so the writer's own required order is already met.
+        return clean.sortWithinPartitions(*([partition_by] if partition_by else []), *cluster_by)
+    return clean.hint("rebalance", partition_by) if partition_by else clean
+
+
 def write_split(
     clean: DataFrame,
     quarantine: DataFrame,
@@ -34,23 +52,9 @@ def write_split(
     partition_by: str | None = "run_id",
     cluster_by: list[str] | None = None,
 ) -> tuple[str, str]:
-    """Write the clean rows (partitioned) and the quarantined rows; refuse to overwrite.
-
-    The clean rows arrive hashed by whole row (the de-duplication shuffle), so every
-    task would hold every run and write one small file per run. A rebalance on the
-    partition column first gives each run few, evenly sized files: adaptive
-    execution splits a large run over several tasks and merges small ones.
-    ``cluster_by`` sorts the rows of each file, so that Parquet row-group statistics
-    let later scans that filter on those columns (one metric, one series) skip the
-    row groups of every other value.
-    """
+    """Write the clean rows (partitioned) and the quarantined rows; refuse to overwrite."""
     clean_path, quarantine_path = os.path.join(out_dir, "clean"), os.path.join(out_dir, "quarantine")
-    if partition_by:
-        clean = clean.hint("rebalance", partition_by)
-    if cluster_by:
-        # The partition column leads, so the writer's own required order is already met.
-        clean = clean.sortWithinPartitions(*([partition_by] if partition_by else []), *cluster_by)
-    writer = clean.write.mode("errorifexists")
+    writer = arranged(clean, partition_by, cluster_by).write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(partition_by)
     writer.parquet(clean_path)
@@ -85,8 +89,15 @@ def split_by_reason(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame
 # --- telemetry samples ---------------------------------------------------------------------
 
 
+SAMPLE_ORDER = ["metric_name", "pod", "ts"]  # of the rows of one run in the clean table
+
+
 def clean_telemetry_samples(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Usable rows (key fields and a real value present), exact repeats dropped; and the rejects."""
+    """Usable rows (key fields and a real value present), exact repeats dropped; and the rejects.
+
+    The usable rows come in ranges of run and ``SAMPLE_ORDER``. Equal rows fall into the same range, and the sort that brings
+    them together is also the order of the files, so the rows are shuffled and sorted once and no task keeps them in a hash table.
+    """
     reason = (
         F.when(F.col("run_id").isNull(), "null run_id")
         .when(F.col("ts").isNull(), "null ts")
@@ -95,8 +106,10 @@ def clean_telemetry_samples(samples: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.isnan("value"), "NaN value")
     )
     clean, bad = split_by_reason(samples, reason)
-    # Equal rows meet in tasks of bounded size; a scan's tasks would keep every row they read.
-    return clean.repartition(tasks_for(samples), *samples.columns).distinct(), bad
+    order = ["run_id", *SAMPLE_ORDER]
+    copies = Window.partitionBy(*order, *[c for c in samples.columns if c not in order]).orderBy("ts")
+    ranges = clean.withColumn("value", F.col("value") + 0.0).repartitionByRange(tasks_for(samples), *order)  # -0.0 becomes 0.0
+    return ranges.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy"), bad
 
 
 # --- derived metrics -----------------------------------------------------------------------
