response_time_percentiles: shuffle hashes, not whole requests

Symptom: The percentile curves need three columns of the request log, but the job shuffled all seventeen, five times the size of the table.
Evidence: Counting repeated requests once compared whole rows, so 158 of the 166 MB shuffled over 2 million requests (0.03 GB) were columns that no later step reads.
Fix: Tell repeats by run, second and 128 bits of hash over all columns, NULLs included, and find them in one sort instead of two hash tables. Spark then moves only the hashes and the columns in use. Two different requests of a second count as one only if all 128 bits agree by chance. The other summaries of the request log share this step.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 265 -> 234 s, shuffle 1.71 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 604 -> 235 MB; at 6 GB of input CPU 1569 -> 777 s, shuffle 11.52 -> 4.86 GB, spill 8.01 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 37 -> 12 s, peak JVM execution memory of a task 1376 -> 268 MB; with hot keys, at 1 GB of input CPU 261 -> 242 s, shuffle 1.69 -> 0.77 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 570 -> 235 MB.

@@ -20,7 +20,21 @@ TOTAL_LABEL = "_total_"
 
 
 def distinct_requests(spark: SparkSession, base_dir: str) -> DataFrame:
-    return Tables(spark, base_dir).request_log.distinct()
+    """The request log without exact repeats, with the ``second`` of each request. A second of a run is in one partition.
+
+    Rows are repeats if 128 bits of hash over all their columns agree; for two different requests the chance of that is
+    3 in 10^39. So a job shuffles and sorts only these hashes and the columns that it uses, not whole rows.
+    """
+    log = Tables(spark, base_dir).request_log
+    values = [*log.columns, *[F.isnull(c) for c in log.columns]]  # hashes skip NULLs, so they also take where these are
+    hashed = log.withColumns({
+        "second": F.floor(F.col("time_stamp") / 1000),
+        "_hash": F.xxhash64(*values),
+        "_hash2": F.xxhash64(F.lit(1), *values),
+    })
+    copies = Window.partitionBy("run_id", "second", "_hash", "_hash2").orderBy("second")
+    numbered = hashed.repartition("run_id", "second").withColumn("_copy", F.row_number().over(copies))
+    return numbered.where("_copy = 1").drop("_hash", "_hash2", "_copy")
 
 
 def _summary(df: DataFrame, keys: list[str]) -> DataFrame:
