response_vs_throughput: one shuffle less, no group for every second

Symptom: Medians by request rate shuffled six times the size of the request log, and the slowest step was the grouping.
Evidence: After repeats were dropped the requests were shuffled again by second. Counting the distinct seconds made Spark build and merge the medians' value counts for each second before it grouped by rate.
Fix: Use the partitions and the order in which repeats were dropped, which already keep each second of a run together. Take the number of seconds from the number of requests, as every second of a group has as many as the rate says.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 380 -> 228 s, shuffle 2.13 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 13 -> 8 s, peak JVM execution memory of a task 604 -> 201 MB; at 6 GB of input CPU 2168 -> 706 s, shuffle 14.34 -> 5.23 GB, spill 8.00 -> 0.00 GB, read 1.91 -> 1.91 GB, longest task 37 -> 10 s, peak JVM execution memory of a task 1376 -> 235 MB; with hot keys, at 1 GB of input CPU 363 -> 214 s, shuffle 2.11 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 570 -> 201 MB.

@@ -197,11 +197,13 @@ def response_vs_throughput(spark: SparkSession, base_dir: str) -> DataFrame:
 
     The per-second request rate is a window count over (run, second), a partition
     bounded by one second of traffic; the medians then group by (run, rate).
+    Each second of a group has as many requests as the rate says, so the number of
+    seconds follows from the number of requests, without a group for every second.
     """
-    r = distinct_requests(spark, base_dir).withColumn("second", F.floor(F.col("time_stamp") / 1000))
+    r = distinct_requests(spark, base_dir)
     r = r.withColumn("rate", F.count("*").over(Window.partitionBy("run_id", "second")))
     return r.groupBy("run_id", "rate").agg(
-        F.countDistinct("second").alias("seconds"),
+        (F.count("second") / F.col("rate")).cast("bigint").alias("seconds"),
         F.median("elapsed").alias("median_elapsed"),
         F.median("latency").alias("median_latency"),
     )

@@ -49,6 +49,13 @@ def test_percentiles_shuffle_hashes_instead_of_whole_requests(spark, sf0001):
     ]
 
 
+def test_request_rates_need_no_shuffle_or_sort_after_repeats_are_dropped(spark, sf0001):
+    plan = rq.response_vs_throughput(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 2  # by second, then by rate
+    assert plan.count("Sort [") == 1
+    assert plan.count("ObjectHashAggregate") == 2
+
+
 @pytest.fixture(scope="module")
 def odd_requests(sf0001) -> str:
     """Folder with a request log of repeated rows and rows that differ in one column or in where a NULL stands."""
