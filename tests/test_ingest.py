@@ -57,6 +57,7 @@ def test_samples_are_shuffled_once_to_drop_repeats_and_write_files(spark, sf0001
 
 
 def test_only_samples_equal_in_every_column_are_repeats(spark):
+    # Made-up samples.
     at, later = datetime(2026, 3, 2, 0, 2, 14), datetime(2026, 3, 2, 0, 2, 15)
     full = ("r1", 1, at, "cpu", "shop", "web-1", "web", "web", None, None, None, 0.0, at)
     changed = [

@@ -59,6 +59,7 @@ def test_request_rates_need_no_shuffle_or_sort_after_repeats_are_dropped(spark,
 @pytest.fixture(scope="module")
 def odd_requests(sf0001) -> str:
     """Folder with a request log of repeated rows and rows that differ in one column or in where a NULL stands."""
+    # The changed rows are made up for these tests.
     table = pq.read_table(os.path.join(sf0001, "request_log.parquet")).slice(0, 40)
     rows = table.to_pylist()
     first = rows[0]
